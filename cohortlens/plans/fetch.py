@@ -213,16 +213,14 @@ FROM p LEFT JOIN o USING (run_id, batch_id) WHERE NOT coalesce(o.ok, false)
 """
 )
 
-UNPACK_PAGES_SQL = (
-    _ATTEMPTS
-    + """
+_UNPACK_CTES = """
 , g AS (
   SELECT run_id, batch_id, arg_min(body, attempt) AS body
   FROM a WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3 GROUP BY run_id, batch_id
 ), e AS (
   SELECT run_id, batch_id, CAST(p AS INTEGER) AS pos, json_extract(body, '$.data[' || p || ']') AS el
   FROM g, range(0, CAST(json_array_length(body, '$.data') AS BIGINT)) AS t(p)
-)
+), unpacked AS (
 SELECT run_id, batch_id, pos,
   CASE WHEN json_type(el, '$.id') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(el, '$.id') AS BIGINT) END AS id,
   CASE WHEN json_type(el, '$.firstname') = 'VARCHAR' THEN json_extract_string(el, '$.firstname') END AS firstname,
@@ -244,5 +242,7 @@ SELECT run_id, batch_id, pos,
                       THEN CAST(json_extract(el, '$.address.longitude') AS DOUBLE) END) END AS address,
   CASE WHEN json_type(el, '$.website') = 'VARCHAR' THEN json_extract_string(el, '$.website') END AS website
 FROM e
-"""
 )
+"""
+
+UNPACK_PAGES_SQL = _ATTEMPTS + _UNPACK_CTES + "SELECT * FROM unpacked"

@@ -104,44 +104,41 @@ def stage_persons(spark: SparkSession, folder: str) -> DataFrame:
     return stage(stored_persons(spark, folder))
 
 
-ANONYMIZE_PERSONS_SQL = """
-WITH masked AS (
+def anonymize_ctes(source: str, compat: bool = False) -> tuple[str, str]:
+    """SQL for the masked survivors of ``source``: a ``masked`` CTE and the final select."""
+    cte = f"""masked AS (
   SELECT id, run_id, batch_id, pos,
          CAST(2027 - year(strptime(birthday, '%Y-%m-%d')) AS INTEGER) AS age,
          split_part(email, '@', 2) AS email_provider,
          address.country AS country,
          concat(left(address.zipcode, 2), '***') AS masked_zipcode,
          row_number() OVER (PARTITION BY id ORDER BY run_id, batch_id, pos) AS rn
-  FROM raw_persons
-)
+  FROM {source}
+)"""
+    if compat:
+        label = "'[' || CAST(age AS VARCHAR) || '-' || CAST(age + 9 AS VARCHAR) || ']'"
+    else:
+        label = (
+            "'[' || CAST(age - ((age % 10) + 10) % 10 AS VARCHAR) || '-' "
+            "|| CAST(age - ((age % 10) + 10) % 10 + 9 AS VARCHAR) || ']'"
+        )
+    select = f"""
 SELECT CAST(id AS BIGINT) AS id, age,
-       CASE WHEN age IS NULL THEN NULL
-            WHEN age >= 60 THEN '[60+]'
-            ELSE '[' || CAST(age - ((age % 10) + 10) % 10 AS VARCHAR) || '-'
-                     || CAST(age - ((age % 10) + 10) % 10 + 9 AS VARCHAR) || ']' END AS age_group,
+       CASE WHEN age IS NULL THEN NULL WHEN age >= 60 THEN '[60+]' ELSE {label} END AS age_group,
        email_provider, '****' AS masked_name, '****' AS masked_contact, country,
        '****' AS masked_city, '****' AS masked_address, masked_zipcode, TRUE AS location_masked
 FROM masked WHERE rn = 1
 """
+    return cte, select
 
-ANONYMIZE_PERSONS_COMPAT_SQL = """
-WITH masked AS (
-  SELECT id, run_id, batch_id, pos,
-         CAST(2027 - year(strptime(birthday, '%Y-%m-%d')) AS INTEGER) AS age,
-         split_part(email, '@', 2) AS email_provider,
-         address.country AS country,
-         concat(left(address.zipcode, 2), '***') AS masked_zipcode,
-         row_number() OVER (PARTITION BY id ORDER BY run_id, batch_id, pos) AS rn
-  FROM raw_persons
-)
-SELECT CAST(id AS BIGINT) AS id, age,
-       CASE WHEN age IS NULL THEN NULL
-            WHEN age >= 60 THEN '[60+]'
-            ELSE '[' || CAST(age AS VARCHAR) || '-' || CAST(age + 9 AS VARCHAR) || ']' END AS age_group,
-       email_provider, '****' AS masked_name, '****' AS masked_contact, country,
-       '****' AS masked_city, '****' AS masked_address, masked_zipcode, TRUE AS location_masked
-FROM masked WHERE rn = 1
-"""
+
+def _anonymize_sql(source: str, compat: bool = False) -> str:
+    cte, select = anonymize_ctes(source, compat)
+    return f"WITH {cte}{select}"
+
+
+ANONYMIZE_PERSONS_SQL = _anonymize_sql("raw_persons")
+ANONYMIZE_PERSONS_COMPAT_SQL = _anonymize_sql("raw_persons", compat=True)
 
 STAGE_PERSONS_SQL = """
 SELECT CASE WHEN age BETWEEN 18 AND 20 THEN '[18-20]'
