@@ -40,36 +40,48 @@ def share_in_band(staging: DataFrame, band: str = SENIOR_BAND, provider: str = D
     ).select("age_group", "total_seniors", "gmail_users", "gmail_percentage")
 
 
-def country_ranks(staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N) -> DataFrame:
+def _rows(weight: str | None):
+    """Row count, or the sum of a multiplicity column for pre-counted input."""
+    return (F.sum(weight) if weight else F.count(F.lit(1))).cast("long")
+
+
+def country_ranks(
+    staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N, weight: str | None = None
+) -> DataFrame:
     """Countries in the top ``n`` dense ranks by provider users; ties may add rows."""
-    counts = (
-        staging.filter(uses_provider(provider))
-        .groupBy("country")
-        .agg(F.count(F.lit(1)).cast("long").alias("gmail_users"))
-    )
+    counts = staging.filter(uses_provider(provider)).groupBy("country").agg(_rows(weight).alias("gmail_users"))
     return top_dense_ranks(counts, "gmail_users", n).select("country", "gmail_users", "rank")
 
 
-def leaderboard_of(staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N) -> DataFrame:
+def leaderboard_of(
+    staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N, weight: str | None = None
+) -> DataFrame:
     """The numbered top ``n`` countries: by users descending, then country with NULL last."""
-    ranked = country_ranks(staging, provider, n)
+    ranked = country_ranks(staging, provider, n, weight)
     order = [F.col("gmail_users").desc(), F.col("country").asc_nulls_last()]
     return top_rows(ranked, order, n).select("position", "country", "gmail_users")
 
 
-def headline_percentages(staging: DataFrame, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+def headline_percentages(
+    staging: DataFrame, provider: str = DEFAULT_PROVIDER, weight: str | None = None
+) -> DataFrame:
     """The two headline figures, both percentages and 0.0 when undefined, from one
     aggregation over the staging rows."""
     is_user = uses_provider(provider)
     in_country = F.coalesce(F.col("country") == F.lit(DEFAULT_COUNTRY), F.lit(False))
     in_band = F.coalesce(F.col("age_group") == F.lit(SENIOR_BAND), F.lit(False))
+    w = F.col(weight) if weight else F.lit(1)
+
+    def rows(cond):
+        return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
+
     one = staging.agg(
-        F.count_if(in_country & is_user).alias("cu"),
-        F.count_if(in_country).alias("ct"),
-        F.count_if(in_band & is_user).alias("bu"),
-        F.count_if(in_band).alias("bt"),
+        rows(in_country & is_user).alias("cu"),
+        rows(in_country).alias("ct"),
+        rows(in_band & is_user).alias("bu"),
+        rows(in_band).alias("bt"),
     )
-    rows = F.array(
+    metrics = F.array(
         F.struct(
             F.lit("gmail_germany_pct").alias("metric"),
             F.coalesce(half_up_percent(F.col("cu"), F.col("ct")), F.lit(0.0)).alias("value"),
@@ -79,7 +91,7 @@ def headline_percentages(staging: DataFrame, provider: str = DEFAULT_PROVIDER) -
             F.coalesce(half_up_percent(F.col("bu"), F.col("bt")), F.lit(0.0)).alias("value"),
         ),
     )
-    return one.select(F.inline(rows))
+    return one.select(F.inline(metrics))
 
 
 def shares_by(staging: DataFrame, group_by: list[str], provider: str = DEFAULT_PROVIDER) -> DataFrame:
