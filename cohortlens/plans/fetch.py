@@ -246,3 +246,35 @@ FROM e
 """
 
 UNPACK_PAGES_SQL = _ATTEMPTS + _UNPACK_CTES + "SELECT * FROM unpacked"
+
+INVALID_RUN_REQUESTS_SQL = """
+SELECT run_id, gender, batch_size, total, reasons FROM (
+  SELECT *, list_filter([
+    CASE WHEN batch_size IS NULL THEN 'batch_size_missing' END,
+    CASE WHEN batch_size <= 0 THEN 'batch_size_not_positive' END,
+    CASE WHEN gender IS NULL THEN 'gender_missing' END,
+    CASE WHEN gender NOT IN ('male', 'female') THEN 'gender_not_allowed' END,
+    CASE WHEN total IS NULL THEN 'total_missing' END,
+    CASE WHEN total <= 0 THEN 'total_not_positive' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM fetch_runs
+) WHERE len(reasons) > 0
+"""
+
+FAILED_PAGES_SQL = (
+    _ATTEMPTS
+    + """
+, l AS (
+  SELECT *, coalesce(error,
+    CASE WHEN outcome = 'http_error' THEN 'HTTP ' || CAST(http_status AS VARCHAR) END,
+    CASE WHEN outcome = 'bad_body' THEN 'unusable body: '
+         || CASE WHEN NOT coalesce(json_valid(body), false) THEN 'not_json' ELSE 'no_data' END END,
+    CASE WHEN outcome = 'no_response' THEN 'no response' END) AS last_error
+  FROM a
+)
+SELECT run_id, batch_id, count(*) AS attempts, max(attempt) AS last_attempt,
+       arg_max(http_status, attempt) AS last_status, arg_max(last_error, attempt) AS last_error
+FROM l GROUP BY run_id, batch_id
+HAVING count(*) FILTER (WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) = 0
+"""
+)

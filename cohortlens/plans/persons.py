@@ -52,6 +52,11 @@ def anonymize_records(
     """
     keys = keys or ["id"]
     survivors = first_per_key(masked_values(raw, as_of), keys, RECORD_ORDER, MASKED_VALUES)
+    return masked_rows(survivors, compat)
+
+
+def masked_rows(survivors: DataFrame, compat: bool = False) -> DataFrame:
+    """The stored table's columns from one surviving record per id (``MASKED_VALUES``)."""
     age = P.fail_on_bad_birthday("age", "_bad_birthday")
     band = P.shifted_band(F.col("age")) if compat else P.decade_band(F.col("age"))
     return survivors.withColumn("age", age).select(

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.schemas import PAGE_ATTEMPT
+from cohortlens.session import ship_code
 
 # Where persons are requested, unless the session sets ``cohortlens.person_service.url``.
 DEFAULT_SERVICE_URL = "https://fakerapi.it/api/v1/persons"
@@ -141,6 +142,7 @@ def fetch_pages(
     callables); tests pass scripted ones.
     """
     spark = plan.sparkSession
+    ship_code(spark)
     url = url or spark.conf.get(SERVICE_URL_CONF, DEFAULT_SERVICE_URL)
     schema = PAGE_ATTEMPT
     out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != "page_id")
