@@ -273,7 +273,8 @@ FAILED_PAGES_SQL = (
   FROM a
 )
 SELECT run_id, batch_id, count(*) AS attempts, max(attempt) AS last_attempt,
-       arg_max(http_status, attempt) AS last_status, arg_max(last_error, attempt) AS last_error
+       arg_max({'s': http_status, 'e': last_error}, attempt).s AS last_status,
+       arg_max({'s': http_status, 'e': last_error}, attempt).e AS last_error
 FROM l GROUP BY run_id, batch_id
 HAVING count(*) FILTER (WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) = 0
 """
