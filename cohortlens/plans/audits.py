@@ -100,13 +100,13 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write failing records (with reasons) and clean records to separate outputs
-    under ``out`` and return the quarantine as written."""
+    """Write failing records (with reasons) and clean records apart, in one pass:
+    ``<out>/quarantined=true`` and ``<out>/quarantined=false``. Returns the quarantine."""
     out = out or new_location(spark, "quarantine")
-    bad, clean = split_quarantine(_raw(spark, folder))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantined")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantined")
+    raw = _raw(spark, folder)
+    checked = raw.dropDuplicates(RECORD_ORDER).withColumn("reasons", record_failures(raw))
+    checked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(out)
+    return spark.read.parquet(f"{out}/quarantined=true").select(*RECORD_ORDER, "id", "reasons")
 
 
 def invalid_countries(spark: SparkSession, folder: str) -> DataFrame:

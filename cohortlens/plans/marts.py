@@ -103,11 +103,11 @@ def shares_by(staging: DataFrame, group_by: list[str], provider: str = DEFAULT_P
 def provider_adoption(staging: DataFrame) -> DataFrame:
     """Users of every provider and their share of all staged adults.
 
-    The total is a one-row aggregate cross-joined as a broadcast scalar: its size is
-    exactly one row.
+    The total is summed from the per-provider counts (one row), cross-joined as a
+    broadcast scalar: its size is exactly one row.
     """
     users = staging.groupBy("email_provider").agg(F.count(F.lit(1)).cast("long").alias("users"))
-    total = staging.agg(F.count(F.lit(1)).cast("long").alias("_all"))
+    total = users.agg(F.coalesce(F.sum("users"), F.lit(0)).cast("long").alias("_all"))
     return users.crossJoin(F.broadcast(total)).select(
         "email_provider", "users", half_up_percent(F.col("users"), F.col("_all")).alias("share_pct")
     )

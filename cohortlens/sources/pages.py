@@ -45,50 +45,65 @@ def _counts_toward_outcome() -> Column:
     return (F.col("outcome") == "ok") & F.col("attempt").between(1, G.MAX_ATTEMPTS)
 
 
-def page_outcomes_of(pages: DataFrame) -> DataFrame:
-    """One row per page: ok, the smallest good attempt, attempts made and records.
-
-    A page-level ``min(struct(attempt, records))`` picks the good attempt; the
-    aggregate is combined map-side, and only small rows move.
+def page_summary(pages: DataFrame) -> DataFrame:
+    """One small row per page, from one parse of its bodies: attempts made, the
+    smallest good attempt (its number, ``page_id`` and record count) and the last
+    attempt's status and error. Everything page-level derives from this table.
     """
     attempts = classify_attempts(pages)
-    good = F.when(_counts_toward_outcome(), F.struct(F.col("attempt"), F.size("data").alias("records")))
-    return (
-        attempts.groupBy(*PAGE_KEY)
-        .agg(F.count(F.lit(1)).cast("long").alias("attempts"), F.min(good).alias("_good"))
-        .select(
-            *PAGE_KEY,
-            F.col("_good").isNotNull().alias("ok"),
-            F.col("_good.attempt").cast("int").alias("good_attempt"),
-            "attempts",
-            F.col("_good.records").cast("int").alias("records"),
-        )
+    good = F.when(
+        _counts_toward_outcome(),
+        F.struct(F.col("attempt"), F.col("page_id"), F.size("data").alias("records")),
     )
-
-
-def failed_pages_of(pages: DataFrame) -> DataFrame:
-    """Pages with no good attempt, with their last attempt's status and error."""
-    attempts = classify_attempts(pages)
     last_error = F.coalesce(
         F.col("error"),
         F.when(F.col("outcome") == "http_error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))),
         F.when(F.col("outcome") == "bad_body", F.concat(F.lit("unusable body: "), F.col("bad_reason"))),
         F.when(F.col("outcome") == "no_response", F.lit("no response")),
     )
-    per_page = attempts.groupBy(*PAGE_KEY).agg(
+    last = F.struct(F.col("attempt"), F.col("http_status"), last_error.alias("last_error"))
+    return attempts.groupBy(*PAGE_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
-        F.count_if(_counts_toward_outcome()).alias("_ok"),
-        F.max(F.struct(F.col("attempt"), F.col("http_status"), last_error.alias("last_error"))).alias("_last"),
-    )
-    return per_page.filter(F.col("_ok") == 0).select(
+        F.min(good).alias("_good"),
+        F.max(last).alias("_last"),
+    ).select(
         *PAGE_KEY,
+        F.col("_good").isNotNull().alias("ok"),
+        F.col("_good.attempt").cast("int").alias("good_attempt"),
+        F.col("_good.page_id").alias("good_page_id"),
         "attempts",
+        F.col("_good.records").cast("int").alias("records"),
         F.col("_last.attempt").alias("last_attempt"),
         F.col("_last.http_status").alias("last_status"),
         F.col("_last.last_error").alias("last_error"),
     )
 
 
+def page_outcomes_of(pages: DataFrame) -> DataFrame:
+    """One row per page: ok, the smallest good attempt, attempts made and records.
+
+    Only small per-attempt facts are aggregated; bodies do not move.
+    """
+    return page_summary(pages).select(*PAGE_KEY, "ok", "good_attempt", "attempts", "records")
+
+
+def failed_pages_of(pages: DataFrame) -> DataFrame:
+    """Pages with no good attempt, with their last attempt's status and error."""
+    return failed_from_summary(page_summary(pages))
+
+
+def failed_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.filter(~F.col("ok")).select(*PAGE_KEY, "attempts", "last_attempt", "last_status", "last_error")
+
+
+def chosen_data(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``data`` arrays of chosen attempts: ``chosen`` holds ``page_id`` plus any
+    columns to carry. Bodies are parsed again only for the chosen attempts; the join
+    is on the small chosen side (broadcast by adaptive execution while it is small)."""
+    bodies = pages.select("page_id", *PAGE_KEY, "body").join(chosen, on="page_id", how="inner")
+    return bodies.withColumn("data", G.data_array(G.parse_body("body"))).drop("body")
+
+
 def good_pages_of(pages: DataFrame) -> DataFrame:
     """Per page with a good attempt: that attempt's number and its ``data`` array."""
     attempts = classify_attempts(pages).filter(_counts_toward_outcome())

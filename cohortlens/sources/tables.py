@@ -63,6 +63,13 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
+    work folder. Meant for small intermediate results read by several branches."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_location(spark: SparkSession, kind: str) -> str:
     """A fresh, unused folder under the work folder for one job's output."""
     base = work_dir(spark)
