@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import persons as P
 from cohortlens.functions.rules import country_is_valid, masking_failures, provider_is_valid
-from cohortlens.plans.persons import RECORD_ORDER, stored_persons
+from cohortlens.plans.persons import ANONYMIZE_PERSONS_SQL, RECORD_ORDER, stored_persons
+from cohortlens.schemas import PERSON_COLUMNS
 from cohortlens.operators.dedupe import first_per_key
 from cohortlens.sources.tables import new_location, read_table
 
@@ -174,10 +175,93 @@ def gender_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Seconds after its page's first record from which a record counts as late.
+LATE_AFTER_S = 3600
+
+
+def late_arrivals(spark: SparkSession, folder: str, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per run: records landed, records that arrived more than ``late_after_s`` seconds
+    after the first record of their page, and the largest such lag in hours.
+
+    The page's first arrival comes from a window over one page (at most a batch of
+    records), so no group grows with the table.
+    """
+    from pyspark.sql import Window
+
+    raw = _raw(spark, folder).select("run_id", "batch_id", "fetched_at")
+    first = F.min("fetched_at").over(Window.partitionBy("run_id", "batch_id"))
+    lag = F.timestamp_diff("MICROSECOND", first, F.col("fetched_at")) / 1e6
+    return (
+        raw.withColumn("_lag", lag)
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count_if(F.col("_lag") > late_after_s).cast("long").alias("late_records"),
+            (F.max("_lag") / 3600.0).alias("max_lag_hours"),
+        )
+    )
+
+
+def country_code_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose address.country_code differs from the usual code of their country
+    value (the most frequent one; ties to the smallest code), counted per pair.
+
+    Only (country, code) pair counts are ranked, so the window holds the codes seen
+    for one country, never its records.
+    """
+    from pyspark.sql import Window
+
+    pairs = (
+        _raw(spark, folder)
+        .select(
+            P.address_field("address", "country").alias("country"),
+            P.address_field("address", "country_code").alias("country_code"),
+        )
+        .filter(F.col("country").isNotNull() & F.col("country_code").isNotNull())
+        .groupBy("country", "country_code")
+        .agg(F.count(F.lit(1)).cast("long").alias("records"))
+    )
+    order = Window.partitionBy("country").orderBy(F.col("records").desc(), F.col("country_code").asc())
+    usual = pairs.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).select(
+        "country", F.col("country_code").alias("usual_code")
+    )
+    return (
+        pairs.join(usual, on="country")
+        .filter(F.col("country_code") != F.col("usual_code"))
+        .select("country", "country_code", "usual_code", "records")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Stored table.
 
 
+def compare_persons(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Ids whose stored row differs from a rebuilt one: 'only_stored', 'only_rebuilt',
+    or 'changed' with the sorted names of the columns that differ (NULL equals NULL).
+    One shuffle join on the unique id."""
+    value_cols = [c for c in PERSON_COLUMNS if c != "id"]
+    s = stored.select("id", F.struct(*value_cols).alias("_s"))
+    r = rebuilt.select("id", F.struct(*value_cols).alias("_r"))
+    joined = s.join(r, on="id", how="full_outer")
+    changed = _sorted_names({c: ~F.col(f"_s.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in value_cols})
+    status = (
+        F.when(F.col("_r").isNull(), F.lit("only_stored"))
+        .when(F.col("_s").isNull(), F.lit("only_rebuilt"))
+        .when(F.size(changed) > 0, F.lit("changed"))
+    )
+    return joined.select(
+        "id", status.alias("status"), F.when(status == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed")
+    ).filter(F.col("status").isNotNull())
+
+
+def stored_vs_rebuilt(spark: SparkSession, folder: str, as_of: dt.date | str | None = P.DEFAULT_AS_OF) -> DataFrame:
+    """What rebuilding the stored table from the raw landing would change, per id."""
+    from cohortlens.plans.persons import anonymize_records
+
+    return compare_persons(stored_persons(spark, folder), anonymize_records(_raw(spark, folder), as_of))
+
+
 def masking_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows whose masked columns do not have the masked shape, naming them."""
     failures = masking_failures()
@@ -339,3 +423,43 @@ WITH p AS (
 SELECT normalized, list_sort(list(DISTINCT email_provider)) AS spellings, count(*) AS records
 FROM p GROUP BY normalized HAVING count(DISTINCT email_provider) > 1
 """
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT run_id, (epoch_us(fetched_at) - epoch_us(min(fetched_at) OVER (PARTITION BY run_id, batch_id))) / 1e6 AS lag
+  FROM raw_persons
+)
+SELECT run_id, count(*) AS records, count(*) FILTER (WHERE lag > 3600) AS late_records,
+       max(lag) / 3600.0 AS max_lag_hours
+FROM r GROUP BY run_id
+"""
+
+COUNTRY_CODE_MISMATCHES_SQL = """
+WITH p AS (
+  SELECT address.country AS country, address.country_code AS country_code, count(*) AS records
+  FROM raw_persons WHERE address.country IS NOT NULL AND address.country_code IS NOT NULL
+  GROUP BY 1, 2
+), u AS (
+  SELECT country, country_code AS usual_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY country ORDER BY records DESC, country_code) AS rn FROM p
+  ) WHERE rn = 1
+)
+SELECT p.country, p.country_code, u.usual_code, p.records FROM p JOIN u USING (country)
+WHERE p.country_code <> u.usual_code
+"""
+
+_VALUE_COLUMNS = [c for c in PERSON_COLUMNS if c != "id"]
+
+STORED_VS_REBUILT_SQL = f"""
+WITH s AS (SELECT * FROM persons_loaded), r AS ({ANONYMIZE_PERSONS_SQL}),
+j AS (
+  SELECT coalesce(s.id, r.id) AS id, s.id IS NULL AS no_s, r.id IS NULL AS no_r,
+         list_sort(list_filter([{", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _VALUE_COLUMNS)}],
+                               lambda x: x IS NOT NULL)) AS diff
+  FROM s FULL OUTER JOIN r ON s.id = r.id
+)
+SELECT id,
+       CASE WHEN no_r THEN 'only_stored' WHEN no_s THEN 'only_rebuilt' ELSE 'changed' END AS status,
+       CASE WHEN no_r OR no_s THEN []::VARCHAR[] ELSE diff END AS changed
+FROM j WHERE no_r OR no_s OR len(diff) > 0
+"""

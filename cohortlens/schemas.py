@@ -65,8 +65,8 @@ PAGE_ATTEMPT = T.StructType(
         T.StructField("run_id", T.LongType()),
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("attempt", T.IntegerType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("body", T.StringType()),
         T.StructField("error", T.StringType()),
@@ -76,7 +76,7 @@ PAGE_ATTEMPT = T.StructType(
 FETCH_RUN = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
-        T.StructField("started_at", T.TimestampType()),
+        T.StructField("started_at", T.TimestampNTZType()),
         T.StructField("gender", T.StringType()),
         T.StructField("batch_size", T.IntegerType()),
         T.StructField("total", T.IntegerType()),
@@ -89,7 +89,7 @@ RAW_PERSON = T.StructType(
         T.StructField("run_id", T.LongType()),
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("pos", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
     ]
 )
 
