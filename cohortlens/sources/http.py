@@ -14,6 +14,7 @@ Spark task or a second action do not fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import urllib.error
 import urllib.parse
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 from cohortlens.schemas import PAGE_ATTEMPT
 from cohortlens.session import ship_code
 
-# Where persons are requested, unless the session sets ``cohortlens.person_service.url``.
-DEFAULT_SERVICE_URL = "https://fakerapi.it/api/v1/persons"
+log = logging.getLogger(__name__)
+
+# The session setting naming the person service's endpoint. Without it, requests go to
+# a reserved name that never resolves, so every attempt is recorded as failed.
 SERVICE_URL_CONF = "cohortlens.person_service.url"
+UNSET_SERVICE_URL = "https://person-service.invalid/api/v1/persons"
 REQUEST_TIMEOUT_S = 20.0
 MAX_CONNECTIONS = 10
 ATTEMPTS = 3
@@ -143,7 +147,10 @@ def fetch_pages(
     """
     spark = plan.sparkSession
     ship_code(spark)
-    url = url or spark.conf.get(SERVICE_URL_CONF, DEFAULT_SERVICE_URL)
+    url = url or spark.conf.get(SERVICE_URL_CONF, None)
+    if not url:
+        log.warning("%s is not set; every page request will fail", SERVICE_URL_CONF)
+        url = UNSET_SERVICE_URL
     schema = PAGE_ATTEMPT
     out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != "page_id")
     spread = plan.repartition(max_connections, "run_id", "batch_id")
