@@ -33,8 +33,3 @@ def first_per_key(
     return df.groupBy(*keys).agg(F.min(F.struct(*carried)).alias(_SURVIVOR)).select(
         *keys, *[F.col(f"{_SURVIVOR}.{c}").alias(c) for c in carried]
     )
-
-
-def distinct_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop exact copies identified by ``keys``; any copy may stand for the rest."""
-    return df.dropDuplicates(list(keys))

@@ -88,3 +88,11 @@ def test_staging_checks(spark):
 def test_staging_checks_pass_on_clean_rows(spark):
     df = spark.createDataFrame([("[18-20]", "a.com", "DE")], STAGING)
     assert all(r["passed"] for r in staging_checks(df).collect())
+
+
+def test_offending_values_are_listed_with_counts(spark):
+    from cohortlens.operators.checks import offending_values
+
+    df = spark.createDataFrame([("[18-20]",), ("[60+]",), ("[60+]",), (None,)], "age_group string")
+    got = [tuple(r) for r in offending_values(df, "age_group", ["[18-20]"]).collect()]
+    assert got == [("[60+]", 2)]
