@@ -183,16 +183,16 @@ def late_arrivals(spark: SparkSession, folder: str, late_after_s: int = LATE_AFT
     """Per run: records landed, records that arrived more than ``late_after_s`` seconds
     after the first record of their page, and the largest such lag in hours.
 
-    The page's first arrival comes from a window over one page (at most a batch of
-    records), so no group grows with the table.
+    Each page's first arrival is a map-side combined aggregate joined back on the page
+    key, so a page landed many times over is split by adaptive skew-join handling
+    rather than held in one window.
     """
-    from pyspark.sql import Window
-
     raw = _raw(spark, folder).select("run_id", "batch_id", "fetched_at")
-    first = F.min("fetched_at").over(Window.partitionBy("run_id", "batch_id"))
-    lag = F.timestamp_diff("MICROSECOND", first, F.col("fetched_at")) / 1e6
+    first = raw.groupBy("run_id", "batch_id").agg(F.min("fetched_at").alias("_first"))
+    lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("fetched_at")) / 1e6
     return (
-        raw.withColumn("_lag", lag)
+        raw.join(first, on=["run_id", "batch_id"])
+        .withColumn("_lag", lag)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).cast("long").alias("records"),
