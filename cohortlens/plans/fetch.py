@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.sources import batches as B
 from cohortlens.sources import http as H
 from cohortlens.sources import pages as S
-from cohortlens.sources.tables import new_location, read_table
+from cohortlens.sources.tables import materialize, new_location, read_table
 
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +30,15 @@ def invalid_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     return B.invalid_runs(_runs(spark, folder))
 
 
-def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return S.page_outcomes_of(_pages(spark, folder))
+def page_outcomes(spark: SparkSession, folder: str, failed_out: str | None = None) -> DataFrame:
+    """Per page: ok, good attempt, attempts and records. Pages that never succeeded are
+    kept, with their last error, as a side output under ``failed_out``.
+
+    Both come from one page summary (one parse of the bodies), checkpointed once.
+    """
+    summary = materialize(S.page_summary(_pages(spark, folder)))
+    S.failed_from_summary(summary).write.mode("overwrite").parquet(failed_out or new_location(spark, "failed-pages"))
+    return summary.select("run_id", "batch_id", "ok", "good_attempt", "attempts", "records")
 
 
 def failed_pages(spark: SparkSession, folder: str) -> DataFrame:
