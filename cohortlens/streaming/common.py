@@ -71,5 +71,17 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def run(df: DataFrame, mode: str, sink, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Run a ``foreachBatch`` query until the input is drained (``availableNow``), or,
+    with ``interval`` such as ``"1 minute"``, start it on that trigger and leave it
+    running (manage it through ``spark.streams``)."""
+    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
+    run_to_end(query)
+    return query
+
+
 def stream_workspace(spark: SparkSession, kind: str, workspace: str | None) -> str:
     return workspace or new_location(spark, kind)

@@ -22,7 +22,15 @@ from cohortlens.session import ship_code
 from cohortlens.sources import batches as B
 from cohortlens.sources import pages as S
 from cohortlens.sources.tables import read_table
-from cohortlens.streaming.common import EPOCH, epoch_sink, latest_per_key, read_sink, run_to_end, stream_table, stream_workspace
+from cohortlens.streaming.common import (
+    EPOCH,
+    epoch_sink,
+    latest_per_key,
+    read_sink,
+    run,
+    stream_table,
+    stream_workspace,
+)
 
 PAGE_KEY = ["run_id", "batch_id"]
 RECORD_WITH_ATTEMPT = T.StructType([*LANDED_RECORD.fields, T.StructField("attempt", T.IntegerType())])
@@ -40,22 +48,14 @@ FAILED_ATTEMPT = T.StructType(
 )
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
 
 # ---------------------------------------------------------------------------
 # Unpack.
 
 
 def stream_unpack_pages(
-    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Turn page attempts into person records as they arrive.
 
@@ -85,7 +85,7 @@ def stream_unpack_pages(
         )
         batch.unpersist()
 
-    run_to_end(_start(attempts, "append", write, f"{ws}/checkpoint"))
+    run(attempts, "append", write, f"{ws}/checkpoint", interval)
     return unpacked_records(spark, ws)
 
 
@@ -151,7 +151,8 @@ def page_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def stream_fetch_monitor(
-    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Per run, live: pages attempted, ok and failed, attempts and records.
 
@@ -173,7 +174,7 @@ def stream_fetch_monitor(
         page_deltas, RUN_DELTA, PAGE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     totals = deltas.groupBy("run_id").agg(*[F.sum(c).cast("long").alias(c) for c in RUN_DELTA.names[1:]])
-    run_to_end(_start(totals, "update", epoch_sink(f"{ws}/runs"), f"{ws}/checkpoint"))
+    run(totals, "update", epoch_sink(f"{ws}/runs"), f"{ws}/checkpoint", interval)
     current = latest_per_key(read_sink(spark, f"{ws}/runs", RUN_DELTA), ["run_id"])
     return monitor_report(read_table(spark, folder, "fetch_runs"), current)
 

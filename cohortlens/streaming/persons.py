@@ -29,7 +29,7 @@ from cohortlens.streaming.common import (
     epoch_sink,
     latest_per_key,
     read_sink,
-    run_to_end,
+    run,
     stream_table,
     stream_workspace,
 )
@@ -49,15 +49,6 @@ SURVIVOR = T.StructType(
 )
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
 
 # ---------------------------------------------------------------------------
 # Load: survivor per id, kept in Spark's own streaming aggregation state.
@@ -80,6 +71,7 @@ def stream_load_persons(
     workspace: str | None = None,
     as_of: dt.date | str | None = P.DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Mask and de-duplicate raw records into the persons table as they land.
 
@@ -88,7 +80,7 @@ def stream_load_persons(
     """
     ws = stream_workspace(spark, "stream-load", workspace)
     raw = stream_table(spark, folder, "raw_persons", RAW_PERSON, max_files_per_trigger)
-    run_to_end(_start(survivor_updates(raw, as_of), "update", epoch_sink(f"{ws}/survivors"), f"{ws}/checkpoint"))
+    run(survivor_updates(raw, as_of), "update", epoch_sink(f"{ws}/survivors"), f"{ws}/checkpoint", interval)
     return persons_table(spark, ws)
 
 
@@ -103,7 +95,8 @@ def persons_table(spark: SparkSession, workspace: str) -> DataFrame:
 
 
 def stream_quarantine_records(
-    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, workspace: str | None = None, max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Validate records as they land; failing ones (with reasons) go to
     ``<workspace>/quarantined``, clean ones to ``<workspace>/clean``. A copy that
@@ -122,7 +115,7 @@ def stream_quarantine_records(
         )
         batch.unpersist()
 
-    run_to_end(_start(checked, "append", write, f"{ws}/checkpoint"))
+    run(checked, "append", write, f"{ws}/checkpoint", interval)
     schema = T.StructType(
         [RAW_PERSON["run_id"], RAW_PERSON["batch_id"], RAW_PERSON["pos"], RAW_PERSON["id"],
          T.StructField("reasons", T.ArrayType(T.StringType()))]
@@ -195,6 +188,7 @@ def stream_gmail_by_country(
     provider: str = DEFAULT_PROVIDER,
     as_of: dt.date | str | None = P.DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Per-country provider adoption among staged adults, kept current as records land.
 
@@ -218,7 +212,7 @@ def stream_gmail_by_country(
     totals = deltas.groupBy("country").agg(
         F.sum("gmail_users").cast("long").alias("gmail_users"), F.sum("total_users").cast("long").alias("total_users")
     )
-    run_to_end(_start(totals, "update", epoch_sink(f"{ws}/countries"), f"{ws}/checkpoint"))
+    run(totals, "update", epoch_sink(f"{ws}/countries"), f"{ws}/checkpoint", interval)
     current = latest_per_key(read_sink(spark, f"{ws}/countries", DELTA), ["country"])
     return current.filter(F.col("total_users") > 0).select(
         "country",

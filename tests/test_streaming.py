@@ -108,3 +108,21 @@ def test_monitor_equals_batch_report(spark, scratch):
     live = SG.stream_fetch_monitor(spark, src.folder, workspace=f"{scratch}/m", max_files_per_trigger=1)
     batch = fetch_report_of(runs, a1.unionByName(a2))
     assert rows_of(live) == rows_of(batch)
+
+
+def test_continuous_load_picks_up_new_files(spark, scratch, raw_rows):
+    src = Arrivals(scratch, "raw_persons")
+    first = raw_rows([{"id": i, "pos": i, "email": f"u{i}@gmail.com"} for i in range(5)])
+    later = raw_rows([{"id": i, "run_id": 0, "pos": i, "email": f"v{i}@yahoo.com"} for i in range(3, 8)])
+    src.add(first)
+    ws = f"{scratch}/load"
+    SP.stream_load_persons(spark, src.folder, workspace=ws, interval="1 second")
+    (query,) = [q for q in spark.streams.active if q.lastProgress is not None or q.isActive]
+    try:
+        query.processAllAvailable()
+        src.add(later)
+        query.processAllAvailable()
+        got = rows_of(SP.persons_table(spark, ws))
+    finally:
+        query.stop()
+    assert got == rows_of(anonymize_records(first.unionByName(later)))
