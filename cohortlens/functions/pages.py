@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.schemas import ADDRESS
-
 # Successful HTTP statuses.
 OK_STATUS_MIN = 200
 OK_STATUS_MAX = 299
@@ -112,7 +110,6 @@ def person_columns(element: Column | str, fields: list[T.StructField]) -> list[C
 
 
 __all__ = [
-    "ADDRESS",
     "attempt_succeeds",
     "data_array",
     "json_kind",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.persons import REDACTED, ZIP_MASK
+from cohortlens.functions.persons import REDACTED
 
 # Whole-string format patterns of the profiled fields.
 PROVIDER_PATTERN = r"[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}"
@@ -100,7 +100,6 @@ __all__ = [
     "AGE_GROUP_PATTERN",
     "PROVIDER_PATTERN",
     "FORMAT_RULES",
-    "ZIP_MASK",
     "age_group_is_valid",
     "country_is_valid",
     "full_match",

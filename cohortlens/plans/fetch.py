@@ -129,7 +129,7 @@ FROM fetch_runs, range(0, CAST(ceil(CAST(total AS DOUBLE) / batch_size) AS BIGIN
 WHERE total > 0 AND batch_size > 0 AND gender IN ('male', 'female')
 """
 
-_ATTEMPTS = """
+ATTEMPT_OUTCOMES_CTE = """
 WITH a AS (
   SELECT *,
     CASE WHEN error IS NOT NULL OR http_status IS NULL THEN 'no_response'
@@ -142,7 +142,7 @@ WITH a AS (
 """
 
 PAGE_OUTCOMES_SQL = (
-    _ATTEMPTS
+    ATTEMPT_OUTCOMES_CTE
     + """
 SELECT run_id, batch_id, min(attempt) FILTER (WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) IS NOT NULL AS ok,
        min(attempt) FILTER (WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) AS good_attempt,
@@ -154,7 +154,7 @@ FROM a GROUP BY run_id, batch_id
 )
 
 BAD_PAGE_BODIES_SQL = (
-    _ATTEMPTS
+    ATTEMPT_OUTCOMES_CTE
     + """
 SELECT page_id, run_id, batch_id, attempt,
        CASE WHEN NOT coalesce(json_valid(body), false) THEN 'not_json' ELSE 'no_data' END AS reason
@@ -163,7 +163,7 @@ FROM a WHERE outcome = 'bad_body'
 )
 
 RETRY_STATS_SQL = (
-    _ATTEMPTS
+    ATTEMPT_OUTCOMES_CTE
     + """
 SELECT attempt, count(*) AS attempts, count(*) FILTER (WHERE outcome = 'ok') AS ok,
        count(*) FILTER (WHERE outcome = 'no_response') AS no_response,
@@ -174,7 +174,7 @@ FROM a GROUP BY attempt
 )
 
 _OUTCOMES = (
-    _ATTEMPTS
+    ATTEMPT_OUTCOMES_CTE
     + """
 , o AS (
   SELECT run_id, batch_id, count(*) AS attempts,
@@ -220,7 +220,7 @@ FROM p LEFT JOIN o USING (run_id, batch_id) WHERE NOT coalesce(o.ok, false)
 """
 )
 
-_UNPACK_CTES = """
+UNPACKED_RECORDS_CTE = """
 , g AS (
   SELECT run_id, batch_id, arg_min(body, attempt) AS body
   FROM a WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3 GROUP BY run_id, batch_id
@@ -252,7 +252,7 @@ FROM e
 )
 """
 
-UNPACK_PAGES_SQL = _ATTEMPTS + _UNPACK_CTES + "SELECT * FROM unpacked"
+UNPACK_PAGES_SQL = ATTEMPT_OUTCOMES_CTE + UNPACKED_RECORDS_CTE + "SELECT * FROM unpacked"
 
 INVALID_RUN_REQUESTS_SQL = """
 SELECT run_id, gender, batch_size, total, reasons FROM (
@@ -269,7 +269,7 @@ SELECT run_id, gender, batch_size, total, reasons FROM (
 """
 
 FAILED_PAGES_SQL = (
-    _ATTEMPTS
+    ATTEMPT_OUTCOMES_CTE
     + """
 , l AS (
   SELECT *, coalesce(error,
