@@ -30,10 +30,10 @@ JOBS: dict[str, Job] = {
         audits.fetch_vs_load_counts, audits.approx_distinct_ids_per_run, audits.gender_mismatches,
         audits.masking_audit, audits.age_label_audit, audits.stored_band_counts, audits.age_histogram,
         audits.zip_prefix_counts, audits.provider_variants, audits.late_arrivals, audits.country_code_mismatches,
-        audits.stored_vs_rebuilt,
+        audits.stored_vs_rebuilt, audits.provider_misspellings,
         fetch.plan_batches, fetch.invalid_run_requests, fetch.fetch_pages_http, fetch.page_outcomes,
         fetch.failed_pages, fetch.unpack_pages, fetch.bad_page_bodies, fetch.profile_record_schema,
-        fetch.run_fetch_report, fetch.retry_stats, fetch.pages_to_refetch,
+        fetch.run_fetch_report, fetch.retry_stats, fetch.response_latency, fetch.pages_to_refetch,
         ingest.land_raw_records, ingest.ingest_persons, ingest.combine_pulls, ingest.refresh_persons,
         ingest.cluster_persons, ingest.find_key_conflicts,
         reports.model_persons, reports.report_persons, reports.persons_from_landing_report, reports.run_all,

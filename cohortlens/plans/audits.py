@@ -298,6 +298,25 @@ def zip_prefix_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def provider_misspellings(
+    spark: SparkSession, folder: str, provider: str = "gmail.com", max_distance: int = 2
+) -> DataFrame:
+    """Stored providers that are probably misspellings of ``provider``: within
+    ``max_distance`` edits of it after trimming and lower-casing, but not equal to it.
+    These rows are missed by exact provider matching. Compared with one constant, so
+    no join is needed; rows are counted per spelling first."""
+    spellings = (
+        stored_persons(spark, folder)
+        .filter(F.col("email_provider").isNotNull())
+        .groupBy("email_provider")
+        .agg(F.count(F.lit(1)).cast("long").alias("records"))
+    )
+    distance = F.levenshtein(normalize_provider(F.col("email_provider")), F.lit(provider))
+    return spellings.withColumn("distance", distance).filter(
+        (F.col("distance") >= 1) & (F.col("distance") <= max_distance)
+    ).select("email_provider", "distance", "records")
+
+
 def normalize_provider(c: Column) -> Column:
     """Surrounding white space removed (Unicode), then lower-cased."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
@@ -415,6 +434,15 @@ ZIP_PREFIX_COUNTS_SQL = (
     "SELECT country, masked_zipcode, count(*) AS persons FROM persons_loaded GROUP BY country, masked_zipcode"
 )
 
+PROVIDER_MISSPELLINGS_SQL = r"""
+SELECT email_provider, distance, records FROM (
+  SELECT email_provider,
+         levenshtein(lower(regexp_replace(email_provider, '^\s+|\s+$', '', 'g')), 'gmail.com') AS distance,
+         count(*) AS records
+  FROM persons_loaded WHERE email_provider IS NOT NULL GROUP BY email_provider
+) WHERE distance BETWEEN 1 AND 2
+"""
+
 PROVIDER_VARIANTS_SQL = r"""
 WITH p AS (
   SELECT email_provider, lower(regexp_replace(email_provider, '^\s+|\s+$', '', 'g')) AS normalized

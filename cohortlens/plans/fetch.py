@@ -99,6 +99,25 @@ def retry_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def response_latency(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
+    """Per attempt number: attempts, responses, and seconds from request to response
+    (mean, largest, and an estimated 95th percentile), to set timeouts.
+
+    The percentile comes from a mergeable quantile sketch (relative rank error about
+    1/accuracy), so no group is held in memory.
+    """
+    pages = _pages(spark, folder).select(
+        "attempt", (F.timestamp_diff("MICROSECOND", F.col("requested_at"), F.col("received_at")) / 1e6).alias("_s")
+    )
+    return pages.groupBy("attempt").agg(
+        F.count(F.lit(1)).cast("long").alias("attempts"),
+        F.count("_s").cast("long").alias("responses"),
+        F.avg("_s").alias("mean_s"),
+        F.max("_s").alias("max_s"),
+        F.percentile_approx("_s", 0.95, accuracy).alias("p95_s"),
+    )
+
+
 def refetch_plan(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Planned pages of valid runs without a good attempt, with the request to repeat."""
     planned = B.plan_pages(runs)

@@ -44,3 +44,28 @@ def test_small_runs_are_exact(spark, scratch, raw_rows):
     raw_rows(rows).write.parquet(f"{folder}/raw_persons.parquet")
     got = {r["run_id"]: r["distinct_ids"] for r in audits.approx_distinct_ids_per_run(spark, folder).collect()}
     assert got == {1: 300.0, 2: 600.0, 3: 900.0}
+
+
+def test_response_latency_against_brute_force(spark, scratch):
+    import numpy as np
+
+    from cohortlens.plans.fetch import response_latency
+    from test_pages_http import attempts_df
+
+    waits = [0.25 * k for k in range(1, 201)]
+    rows = [(1, k, 1, 200, "{}", None) for k in range(200)] + [(1, k, 2, None, None, "ReadTimeout") for k in range(50)]
+    df = attempts_df(spark, rows)
+    from pyspark.sql import functions as F
+
+    df = df.withColumn(
+        "received_at",
+        F.when(F.col("error").isNull(), F.col("requested_at") + F.make_dt_interval(secs=(F.col("batch_id") + 1) * 0.25)),
+    )
+    folder = f"{scratch}/tables"
+    df.write.parquet(f"{folder}/person_pages.parquet")
+    got = {r["attempt"]: r for r in response_latency(spark, folder).collect()}
+    assert (got[1]["attempts"], got[1]["responses"]) == (200, 200)
+    assert (got[2]["attempts"], got[2]["responses"], got[2]["mean_s"]) == (50, 0, None)
+    assert got[1]["mean_s"] == pytest.approx(np.mean(waits))
+    assert got[1]["max_s"] == pytest.approx(max(waits))
+    assert abs(got[1]["p95_s"] - np.percentile(waits, 95)) <= 0.5
