@@ -34,7 +34,7 @@ def page_outcomes(spark: SparkSession, folder: str, failed_out: str | None = Non
     """Per page: ok, good attempt, attempts and records. Pages that never succeeded are
     kept, with their last error, as a side output under ``failed_out``.
 
-    Both come from one page summary (one parse of the bodies), checkpointed once.
+    Both come from one page summary (one parse of the bodies), written once to the work folder.
     """
     summary = materialize(S.page_summary(_pages(spark, folder)))
     S.failed_from_summary(summary).write.mode("overwrite").parquet(failed_out or new_location(spark, "failed-pages"))

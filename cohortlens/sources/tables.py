@@ -63,11 +63,15 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared
-    work folder. Meant for small intermediate results read by several branches."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, kind: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once, write it as a table in the shared work folder and read it
+    back, cutting its lineage. Meant for small intermediate results read by several
+    branches. (An eager ``checkpoint()`` would compute its input twice: once to count
+    it and once to write it.)"""
+    spark = df.sparkSession
+    path = new_location(spark, kind)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_location(spark: SparkSession, kind: str) -> str:

@@ -55,9 +55,12 @@ def test_one_scan(spark, folder, job):
     assert scans(plan_text(job(spark, folder))) == 1
 
 
-def test_report_reads_a_checkpointed_cube(spark, folder):
+def test_report_reads_the_persons_table_once(spark, folder):
     text = plan_text(reports.report_persons(spark, folder))
-    assert scans(text) == 0  # the single scan already ran when the cube was checkpointed
+    # The one scan of the stored table already ran when the cube was written; the
+    # report's own plan reads only that small cube.
+    assert "persons_loaded" not in text
+    assert scans(text) >= 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, folder):
