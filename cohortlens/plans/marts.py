@@ -13,6 +13,7 @@ from cohortlens.functions.rules import half_up_percent
 from cohortlens.operators.ranking import top_dense_ranks, top_rows
 from cohortlens.operators.shares import DEFAULT_PROVIDER, provider_share, uses_provider
 from cohortlens.plans.persons import stage_persons
+from cohortlens.sources.tables import materialize
 
 DEFAULT_COUNTRY = "Germany"
 SENIOR_BAND = "[61-80]"
@@ -46,18 +47,33 @@ def _rows(weight: str | None):
 
 
 def country_ranks(
-    staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N, weight: str | None = None
+    staging: DataFrame,
+    provider: str = DEFAULT_PROVIDER,
+    n: int = TOP_N,
+    weight: str | None = None,
+    write_counts: bool = True,
 ) -> DataFrame:
-    """Countries in the top ``n`` dense ranks by provider users; ties may add rows."""
+    """Countries in the top ``n`` dense ranks by provider users; ties may add rows.
+
+    The per-country counts feed both the top values and the join back, so they are
+    written once (one row per country) and the staging input is scanned once.
+    ``write_counts=False`` skips that when the input is already a small table.
+    """
     counts = staging.filter(uses_provider(provider)).groupBy("country").agg(_rows(weight).alias("gmail_users"))
+    if write_counts:
+        counts = materialize(counts, "country-counts")
     return top_dense_ranks(counts, "gmail_users", n).select("country", "gmail_users", "rank")
 
 
 def leaderboard_of(
-    staging: DataFrame, provider: str = DEFAULT_PROVIDER, n: int = TOP_N, weight: str | None = None
+    staging: DataFrame,
+    provider: str = DEFAULT_PROVIDER,
+    n: int = TOP_N,
+    weight: str | None = None,
+    write_counts: bool = True,
 ) -> DataFrame:
     """The numbered top ``n`` countries: by users descending, then country with NULL last."""
-    ranked = country_ranks(staging, provider, n, weight)
+    ranked = country_ranks(staging, provider, n, weight, write_counts)
     order = [F.col("gmail_users").desc(), F.col("country").asc_nulls_last()]
     return top_rows(ranked, order, n).select("position", "country", "gmail_users")
 
@@ -103,10 +119,13 @@ def shares_by(staging: DataFrame, group_by: list[str], provider: str = DEFAULT_P
 def provider_adoption(staging: DataFrame) -> DataFrame:
     """Users of every provider and their share of all staged adults.
 
-    The total is summed from the per-provider counts (one row), cross-joined as a
-    broadcast scalar: its size is exactly one row.
+    The per-provider counts are written once (one row per provider) so the staging
+    input is scanned once; the total summed from them is one row, cross-joined as a
+    broadcast scalar.
     """
-    users = staging.groupBy("email_provider").agg(F.count(F.lit(1)).cast("long").alias("users"))
+    users = materialize(
+        staging.groupBy("email_provider").agg(F.count(F.lit(1)).cast("long").alias("users")), "provider-counts"
+    )
     total = users.agg(F.coalesce(F.sum("users"), F.lit(0)).cast("long").alias("_all"))
     return users.crossJoin(F.broadcast(total)).select(
         "email_provider", "users", half_up_percent(F.col("users"), F.col("_all")).alias("share_pct")

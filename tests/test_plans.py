@@ -79,3 +79,9 @@ def test_masking_happens_before_the_shuffle(spark, folder):
     assert exchange_inputs
     for columns in exchange_inputs:
         assert not re.search(r"\b(email|birthday|address|firstname|lastname|phone)#", columns)
+
+
+@pytest.mark.parametrize("job", [marts.top_countries, marts.leaderboard, marts.provider_counts], ids=lambda f: f.__name__)
+def test_ranked_marts_scan_the_stored_table_once(spark, folder, job):
+    # The group counts were written once; the returned plan reads only them.
+    assert "persons_loaded" not in plan_text(job(spark, folder))
