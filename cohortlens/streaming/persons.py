@@ -145,40 +145,42 @@ STATE = T.StructType(
 )
 
 
-def _contribution(row) -> tuple | None:
-    """(country, gmail, 1) when the survivor is a staged adult, else nothing."""
-    if not row["staged"]:
+STATE_FIELDS = [f.name for f in STATE.fields]
+
+
+def _contribution(survivor: tuple | None) -> tuple | None:
+    """(country, 1 if a provider user else 0) for a staged adult survivor, else None."""
+    if survivor is None:
         return None
-    return row["country"], 1 if row["gmail"] else 0
+    s = dict(zip(STATE_FIELDS, survivor))
+    return (s["country"], 1 if s["gmail"] else 0) if s["staged"] else None
 
 
 def survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per id: when a smaller (run_id, batch_id, pos) record arrives, retract the old
     survivor's contribution and add the new one's."""
-    old = state.get if state.exists else None
+    old = tuple(state.get) if state.exists else None
     best = None
     for pdf in batches:
         if pdf.empty:
             continue
         top = pdf.sort_values(RECORD_ORDER, kind="stable").iloc[0]
-        cand = (int(top["run_id"]), int(top["batch_id"]), int(top["pos"]))
-        if best is None or cand < best[0]:
-            best = (cand, top)
+        position = (int(top["run_id"]), int(top["batch_id"]), int(top["pos"]))
+        if best is None or position < best[0]:
+            best = (position, top)
     if best is None or (old is not None and tuple(old[:3]) <= best[0]):
         return
-    top = best[1]
-    new_state = (*best[0], bool(top["staged"]), bool(top["gmail"]), None if pd.isna(top["country"]) else top["country"])
+    position, top = best
+    new = (*position, bool(top["staged"]), bool(top["gmail"]), None if pd.isna(top["country"]) else top["country"])
     rows = []
-    if old is not None:
-        was = _contribution(dict(zip(["run_id", "batch_id", "pos", "staged", "gmail", "country"], old)))
-        if was is not None:
-            rows.append((was[0], -was[1], -1))
-    now = _contribution(dict(zip(["run_id", "batch_id", "pos", "staged", "gmail", "country"], new_state)))
+    was, now = _contribution(old), _contribution(new)
+    if was is not None:
+        rows.append((was[0], -was[1], -1))
     if now is not None:
         rows.append((now[0], now[1], 1))
-    state.update(new_state)
+    state.update(new)
     if rows:
-        yield pd.DataFrame(rows, columns=["country", "gmail_users", "total_users"])
+        yield pd.DataFrame(rows, columns=[f.name for f in DELTA.fields])
 
 
 def stream_gmail_by_country(
@@ -194,7 +196,8 @@ def stream_gmail_by_country(
 
     Only the staging band, the provider match and the country of each record reach
     the per-id state function; the per-country totals are a streaming sum of its
-    +1/-1 deltas, written per micro-batch.
+    +1/-1 deltas, written per micro-batch. A record whose birthday does not parse
+    counts as not staged here (the load job fails on it instead).
     """
     ws = stream_workspace(spark, "stream-gmail", workspace)
     ship_code(spark)
