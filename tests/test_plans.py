@@ -85,3 +85,11 @@ def test_masking_happens_before_the_shuffle(spark, folder):
 def test_ranked_marts_scan_the_stored_table_once(spark, folder, job):
     # The group counts were written once; the returned plan reads only them.
     assert "persons_loaded" not in plan_text(job(spark, folder))
+
+
+def test_survivor_choice_combines_before_the_shuffle(spark, folder):
+    text = plan_text(persons.anonymize_persons(spark, folder))
+    tree = text.split("\n\n")[0]
+    exchange_at = tree.index("Exchange")
+    assert "SortAggregate" in tree[exchange_at:] or "HashAggregate" in tree[exchange_at:]
+    assert re.search(r"partial_min", text)

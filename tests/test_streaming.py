@@ -126,3 +126,19 @@ def test_continuous_load_picks_up_new_files(spark, scratch, raw_rows):
     finally:
         query.stop()
     assert got == rows_of(anonymize_records(first.unionByName(later)))
+
+
+def test_monitor_resumes_without_double_counting(spark, scratch):
+    src = Arrivals(scratch, "person_pages")
+    a1 = attempts_df(spark, [(1, 0, 1, 500, "busy", None), (1, 1, 1, 200, page_body(1, 3), None)])
+    a2 = attempts_df(spark, [(1, 0, 2, 200, page_body(0, 2), None), (1, 2, 1, None, None, "reset")])
+    runs = spark.createDataFrame([(1, T0, "male", 10, 4)], FETCH_RUN)
+    runs.write.parquet(os.path.join(src.folder, "fetch_runs.parquet"))
+    ws = f"{scratch}/m"
+    src.add(a1)
+    SG.stream_fetch_monitor(spark, src.folder, workspace=ws)
+    src.add(a2)
+    live = SG.stream_fetch_monitor(spark, src.folder, workspace=ws)
+    assert rows_of(live) == rows_of(fetch_report_of(runs, a1.unionByName(a2)))
+    row = live.first()
+    assert (row["attempted"], row["ok_pages"], row["failed_pages"], row["attempts"], row["records"], row["kept"]) == (3, 2, 1, 4, 5, 4)
