@@ -169,21 +169,49 @@ def append_new_keys(spark: SparkSession, new_rows: DataFrame, path: str, key: st
 
 # Columns the stored table is laid out by, so filtered reads can skip row groups.
 CLUSTER_COLUMNS = ["email_provider", "country", "age_group"]
+# Hash bits per column in the interleaved (Z-order) key: 3 x 20 bits fit in a long.
+ZORDER_BITS = 20
 
 
-def write_clustered(df: DataFrame, path: str, columns: list[str] = CLUSTER_COLUMNS, key: str = "id") -> None:
-    """Write ``df`` range-partitioned and sorted by ``columns``.
+def zorder_key(columns: list[str], bits: int = ZORDER_BITS):
+    """Interleave ``bits`` hash bits of each column into one long (a Z-order key).
 
-    Each file then covers a narrow range of the clustered values and its Parquet
-    row-group statistics let readers filtering on them skip data. The key is the last
-    range column, so one very common value still spreads over several files. No
-    directory partitioning is used: it would read an empty country back as NULL.
+    Rows close on the key share hash buckets in every column, so a file or row group
+    holds few distinct values of each; Parquet's dictionary and min/max statistics
+    then skip data for equality filters on any one of the columns. NULL and ``''``
+    hash to different buckets.
     """
-    order = [*columns, key]
-    (
-        conform(df, PERSONS)
-        .repartitionByRange(*[F.col(c).asc_nulls_first() for c in order])
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    mask = (1 << bits) - 1
+    hashed = [F.xxhash64(F.col(c)).bitwiseAND(F.lit(mask)) for c in columns]
+    key = F.lit(0).cast("long")
+    n = len(columns)
+    for bit in range(bits):
+        for j, h in enumerate(hashed):
+            one = F.shiftright(h, bit).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(one, bit * n + j))
+    return key
+
+
+def write_clustered(
+    df: DataFrame, path: str, columns: list[str] = CLUSTER_COLUMNS, key: str = "id", layout: str = "zorder"
+) -> None:
+    """Write ``df`` laid out for reads filtered on ``columns``.
+
+    ``layout="zorder"`` (default) range-partitions and sorts by an interleaved key
+    over the columns, so equality filters on any one of them can skip files and row
+    groups. ``layout="sorted"`` orders by the columns in turn, which serves the first
+    column best. The row key breaks ties, so one very common value still spreads over
+    several files. No directory partitioning is used: it would read an empty country
+    back as NULL.
+    """
+    rows = conform(df, PERSONS)
+    if layout == "zorder":
+        order = [zorder_key(columns).alias("_z"), F.col(key)]
+        rows = rows.withColumn("_z", order[0])
+        ordered = rows.repartitionByRange(F.col("_z"), F.col(key)).sortWithinPartitions("_z", key).drop("_z")
+    elif layout == "sorted":
+        cols = [*columns, key]
+        ordered = rows.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cols]).sortWithinPartitions(*cols)
+    else:
+        raise ValueError(f"unknown layout {layout!r}")
+    ordered.write.mode("overwrite").parquet(path)
