@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="cohortlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -67,6 +67,7 @@ def json_kind(value: Column | str) -> Column:
 
 
 def member(variant: Column | str, path: str) -> Column:
+    """The member at a JSON path, as VARIANT (NULL when missing)."""
     return F.variant_get(_col(variant), path, "variant")
 
 

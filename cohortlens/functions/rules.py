@@ -34,6 +34,7 @@ def full_match(value: Column | str, pattern: str) -> Column:
 
 
 def provider_is_valid(value: Column | str) -> Column:
+    """A domain-like provider: name characters, a dot and a top-level label of two or more letters."""
     return full_match(value, PROVIDER_PATTERN)
 
 
@@ -44,6 +45,7 @@ def country_is_valid(value: Column | str) -> Column:
 
 
 def age_group_is_valid(value: Column | str) -> Column:
+    """A decade label ``[lo-hi]`` or the open band ``[60+]``."""
     return full_match(value, AGE_GROUP_PATTERN)
 
 

@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
 
 
 def run(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """Run the job called ``name`` over the tables in ``folder``."""
     if name not in JOBS:
         raise KeyError(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
     return JOBS[name](spark, folder)

@@ -283,14 +283,17 @@ def age_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored persons per stored decade label (NULL a group of its own)."""
     return stored_persons(spark, folder).groupBy("age_group").agg(F.count(F.lit(1)).cast("long").alias("persons"))
 
 
 def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored persons per single year of age, negative and NULL ages included."""
     return stored_persons(spark, folder).groupBy("age").agg(F.count(F.lit(1)).cast("long").alias("persons"))
 
 
 def zip_prefix_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored persons per (country, masked postcode prefix): the finest location kept."""
     return (
         stored_persons(spark, folder)
         .groupBy("country", "masked_zipcode")

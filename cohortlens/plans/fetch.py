@@ -47,14 +47,17 @@ def failed_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed person records of each page's smallest good attempt, with their positions."""
     return S.unpack(_pages(spark, folder))
 
 
 def bad_page_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """2xx responses whose body is not JSON ('not_json') or lacks a data array ('no_data')."""
     return S.bad_bodies_of(_pages(spark, folder))
 
 
 def profile_record_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Member paths of the delivered records with presence, JSON nulls and value types."""
     return S.record_schema_of(_pages(spark, folder))
 
 
@@ -87,6 +90,7 @@ def fetch_report_of(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def run_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run request: validity, pages planned, attempted, ok and failed, attempts, records and kept."""
     return fetch_report_of(_runs(spark, folder), _pages(spark, folder))
 
 
@@ -129,6 +133,7 @@ def refetch_plan(runs: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def pages_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned pages of valid runs that still lack a good response, with the request to repeat."""
     return refetch_plan(_runs(spark, folder), _pages(spark, folder))
 
 

@@ -111,6 +111,7 @@ def headline_percentages(
 
 
 def shares_by(staging: DataFrame, group_by: list[str], provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """Provider users, all users and the percentage for every group of ``group_by``."""
     return provider_share(staging, group_by, provider).select(
         *group_by, "gmail_users", "total_users", "gmail_percentage"
     )
@@ -144,6 +145,7 @@ def ranks_within(staging: DataFrame, group: str, item: str, n: int = TOP_N) -> D
 
 
 def counts_by(df: DataFrame, group_by: list[str], name: str = "persons") -> DataFrame:
+    """Rows per group of ``group_by`` (NULL is a group of its own)."""
     return df.groupBy(*group_by).agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
@@ -154,56 +156,69 @@ def counts_by(df: DataFrame, group_by: list[str], name: str = "persons") -> Data
 def provider_share_in_country(
     spark: SparkSession, folder: str, country: str = DEFAULT_COUNTRY, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:
+    """Provider users, all users and their percentage in one country (always one row)."""
     return share_in_country(stage_persons(spark, folder), country, provider)
 
 
 def provider_share_in_band(
     spark: SparkSession, folder: str, band: str = SENIOR_BAND, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:
+    """Provider users, all users and their percentage in one staging band (the over-60 cohort by default)."""
     return share_in_band(stage_persons(spark, folder), band, provider)
 
 
 def top_countries(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER, n: int = TOP_N) -> DataFrame:
+    """Countries in the top ``n`` dense ranks by users of the provider."""
     return country_ranks(stage_persons(spark, folder), provider, n)
 
 
 def leaderboard(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER, n: int = TOP_N) -> DataFrame:
+    """The numbered top ``n`` countries by users of the provider, as the report shows them."""
     return leaderboard_of(stage_persons(spark, folder), provider, n)
 
 
 def analytics_summary(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """The headline percentages: provider share in Germany and among people over 60."""
     return headline_percentages(stage_persons(spark, folder), provider)
 
 
 def provider_share_by_country(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """Provider share for every country value (NULL and '' are countries of their own)."""
     return shares_by(stage_persons(spark, folder), ["country"], provider)
 
 
 def provider_share_by_band(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """Provider share for every staging age band."""
     return shares_by(stage_persons(spark, folder), ["age_group"], provider)
 
 
 def provider_share_by_country_band(spark: SparkSession, folder: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """Provider share for every (country, age band) cohort."""
     return shares_by(stage_persons(spark, folder), ["country", "age_group"], provider)
 
 
 def provider_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of every email provider and their share of all staged adults."""
     return provider_adoption(stage_persons(spark, folder))
 
 
 def top_countries_per_provider(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """For each provider, the countries in its top ``n`` dense ranks by users."""
     return ranks_within(stage_persons(spark, folder), "email_provider", "country", n)
 
 
 def top_providers_per_country(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """For each country, the providers in its top ``n`` dense ranks by users."""
     return ranks_within(stage_persons(spark, folder), "country", "email_provider", n)
 
 
 def band_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged adults per age band."""
     return counts_by(stage_persons(spark, folder), ["age_group"])
 
 
 def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged adults per (country, age band, provider) combination."""
     return counts_by(stage_persons(spark, folder), ["country", "age_group", "email_provider"])
 
 

@@ -101,6 +101,7 @@ def anonymize_persons_compat(
 
 
 def stored_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ``persons_loaded`` table, its eleven columns in order."""
     return read_table(spark, folder, "persons_loaded").select(*PERSON_COLUMNS)
 
 

@@ -1,9 +1,9 @@
 """Data-quality profiles and the quality summary.
 
 The profile measures completeness, uniqueness and format validity per field; the
-summary adds record counts, a measured masking score and the overall score. Both
-come from one aggregation over one scan of the stored table, where the original
-report issued ten separate queries.
+summary adds record counts, a measured masking score and the overall score. Each
+comes from one aggregation over one scan of the stored table, rather than one query
+per field and measure.
 """
 
 from __future__ import annotations
@@ -96,6 +96,7 @@ def summary_of(persons: DataFrame, fields: list[str] = PROFILE_FIELDS, compat: b
 
 
 def quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-field completeness, uniqueness and format validity of the staged adults."""
     return field_profile(stage_persons(spark, folder))
 
 
@@ -110,6 +111,7 @@ def approx_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Record counts, measured masking score and overall quality score."""
     return summary_of(stored_persons(spark, folder))
 
 

@@ -93,6 +93,7 @@ def failed_pages_of(pages: DataFrame) -> DataFrame:
 
 
 def failed_from_summary(summary: DataFrame) -> DataFrame:
+    """Pages of a page summary that never succeeded, with their last attempt and error."""
     return summary.filter(~F.col("ok")).select(*PAGE_KEY, "attempts", "last_attempt", "last_status", "last_error")
 
 

@@ -19,6 +19,7 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -35,6 +36,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -102,6 +104,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType = PERSONS)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType = PERSONS) -> DataFrame:
+    """Read a stored persons table with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 

@@ -84,4 +84,5 @@ def run(df: DataFrame, mode: str, sink, checkpoint: str, interval: str | None =
 
 
 def stream_workspace(spark: SparkSession, kind: str, workspace: str | None) -> str:
+    """The given workspace, or a fresh folder for this stream under the work folder."""
     return workspace or new_location(spark, kind)
