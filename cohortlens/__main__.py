@@ -2,6 +2,7 @@
 
     python -m cohortlens list
     python -m cohortlens run top_countries /data/person-tables [--out /data/out/top] [--rows 20]
+    python -m cohortlens run append_new_persons /data/person-tables --param table=/data/persons
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet.
 The session comes from ``spark-submit`` settings when present, else a local one.
@@ -26,6 +27,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to print when not writing")
+    run.add_argument(
+        "--param", action="append", default=[], metavar="KEY=VALUE",
+        help="job parameter, e.g. table=/data/persons or provider=gmail.com",
+    )
     args = parser.parse_args(argv)
 
     from cohortlens.jobs import JOBS, run as run_job
@@ -39,7 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         from cohortlens.session import local_session
 
         spark = local_session(app=f"cohortlens-{args.job}")
-    df = run_job(spark, args.job, args.folder)
+    params = dict(p.split("=", 1) for p in args.param)
+    df = run_job(spark, args.job, args.folder, **params)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
         print(f"wrote {args.out}")

@@ -1,6 +1,7 @@
 """Every job by name, for the command line and for schedulers that call jobs by name.
 
-Each job takes ``(spark, folder)`` and returns a DataFrame.
+Each job takes ``(spark, folder)`` plus optional keyword parameters (an output
+``table`` for the appends) and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from cohortlens.plans import audits, fetch, ingest, marts, persons, quality, rep
 from cohortlens.streaming import pages as stream_pages
 from cohortlens.streaming import persons as stream_persons
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     f.__name__: f
@@ -35,7 +36,7 @@ JOBS: dict[str, Job] = {
         fetch.failed_pages, fetch.unpack_pages, fetch.bad_page_bodies, fetch.profile_record_schema,
         fetch.run_fetch_report, fetch.retry_stats, fetch.response_latency, fetch.pages_to_refetch,
         ingest.land_raw_records, ingest.ingest_persons, ingest.combine_pulls, ingest.refresh_persons,
-        ingest.cluster_persons, ingest.find_key_conflicts,
+        ingest.cluster_persons, ingest.find_key_conflicts, ingest.append_persons, ingest.append_new_persons,
         reports.model_persons, reports.report_persons, reports.persons_from_landing_report, reports.run_all,
         stream_pages.stream_unpack_pages, stream_pages.stream_fetch_monitor,
         stream_persons.stream_load_persons, stream_persons.stream_gmail_by_country,
@@ -44,8 +45,8 @@ JOBS: dict[str, Job] = {
 }
 
 
-def run(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Run the job called ``name`` over the tables in ``folder``."""
+def run(spark: SparkSession, name: str, folder: str, **params) -> DataFrame:
+    """Run the job called ``name`` over the tables in ``folder`` with ``params``."""
     if name not in JOBS:
         raise KeyError(f"unknown job {name!r}; known: {', '.join(sorted(JOBS))}")
-    return JOBS[name](spark, folder)
+    return JOBS[name](spark, folder, **params)
