@@ -8,6 +8,7 @@ here: created when absent, replaced whole, or appended to after a key check.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,9 @@ def materialize(df: DataFrame, kind: str = "intermediate") -> DataFrame:
 
 
 def new_location(spark: SparkSession, kind: str) -> str:
-    """A fresh, unused folder under the work folder for one job's output."""
-    base = work_dir(spark)
-    fs, _ = _fs_and_path(spark, base)
-    i = 0
-    while True:
-        candidate = f"{base}/{kind}-{spark.sparkContext.applicationId}-{i}"
-        if not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(candidate)):
-            return candidate
-        i += 1
+    """A fresh folder name under the work folder for one job's output: the job kind,
+    the application and a random suffix, so concurrent jobs never collide."""
+    return f"{work_dir(spark)}/{kind}-{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:12]}"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
