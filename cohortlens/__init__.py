@@ -13,6 +13,9 @@ Layout:
 * ``sources``    - reading and writing tables, planning and fetching pages.
 * ``plans``      - composed jobs that read tables from a folder and return results.
 * ``streaming``  - Structured Streaming versions of the load and monitor jobs.
+* ``jobs``       - every job by name (also ``python -m cohortlens``).
+* ``schemas``    - the schemas of the tables read and written.
+* ``session``    - a local session with tested settings, and shipping code to executors.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
