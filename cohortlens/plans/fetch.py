@@ -310,3 +310,25 @@ FROM l GROUP BY run_id, batch_id
 HAVING count(*) FILTER (WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3) = 0
 """
 )
+
+PROFILE_RECORD_SCHEMA_SQL = (
+    ATTEMPT_OUTCOMES_CTE.replace("WITH a AS", "WITH RECURSIVE a AS", 1)
+    + """
+, g AS (
+  SELECT arg_min(body, attempt) AS body
+  FROM a WHERE outcome = 'ok' AND attempt BETWEEN 1 AND 3 GROUP BY run_id, batch_id
+), e AS (
+  SELECT unnest(json_extract(body, '$.data[*]')) AS el FROM g
+), m(path, v) AS (
+  SELECT k, json_extract(el, '$."' || k || '"') FROM e, unnest(json_keys(el)) AS t(k) WHERE json_type(el) = 'OBJECT'
+  UNION ALL
+  SELECT m.path || '.' || k, json_extract(m.v, '$."' || k || '"')
+  FROM m, unnest(json_keys(m.v)) AS t(k) WHERE json_type(m.v) = 'OBJECT'
+)
+SELECT path, count(*) AS records, count(*) FILTER (WHERE json_type(v) = 'NULL') AS nulls,
+       coalesce(list_sort(list(DISTINCT CASE json_type(v) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                                       WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END)
+                          FILTER (WHERE json_type(v) <> 'NULL')), []) AS types
+FROM m GROUP BY path
+"""
+)
