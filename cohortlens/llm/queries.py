@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, packing, token_files, warc
+from cohortlens.llm import byte_bpe, class_lm, embedding_links, language_id, line_quality, packing, simhash, suffix_dedup, token_files, warc
 from cohortlens.llm.word_ids import default_tokenizer, tokenizer_definition
 from cohortlens.sources.tables import new_location, read_table
 
@@ -47,3 +47,52 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     files = new_location(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), files, tokenizer_definition(default_tokenizer(WORD_TOKENIZER)))
     return token_files.read_token_files(spark, files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups that lie within four bits."""
+    groups = simhash.simhash_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def judge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line counts of all documents, and whether line-first cleaning keeps them."""
+    judged = line_quality.clean_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select("doc_id", *(f"quality.{c}" for c in counts))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    A document is held out of training if the CRC-32 of its id leaves remainder 1 by 3.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(docs.filter(~held_out))
+    found = language_id.identify(docs, model, key=F.struct("doc_id", held_out.alias("held_out")).alias("key"))
+    return found.select("key.*", "lang_pred", "score")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    cut = suffix_dedup.remove_repeated(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under a class-based model of nine tenths of them.
+
+    A document is held out of training if the CRC-32 of its id is divisible by 10.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model = class_lm.train(docs.filter(~held_out))
+    scored = class_lm.score(docs, model, key=F.struct("doc_id", held_out.alias("held_out")).alias("key"))
+    return scored.select("key.*", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, groups and survivors among all vectors with a cosine of 0.95 or more."""
+    return embedding_links.link_vectors(read_table(spark, folder, "embeddings"))
