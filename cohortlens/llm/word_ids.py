@@ -6,14 +6,25 @@ and its ids are reused. The cache is emptied when full; that changes no result.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from cohortlens.llm.byte_bpe import byte_characters
+
 CACHED_WORDS = 300_000
 
+#: The split pattern of tokenizers that take runs of letters and of punctuation apart.
+LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Latin letters whose lower case is one letter, and ASCII punctuation but the apostrophe.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
+PLAIN_WORD = re.compile(rf"[{LATIN}!-&(-/:-@\[-`{{-~]+")
+RUNS = re.compile(rf"[{LATIN}]+|[^{LATIN}]+")
+
 
 def tokenizer_definition(path: str) -> str:
     """The text of a tokenizer file, read once where the job is planned, so that
@@ -35,15 +46,40 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        self.characters = byte_characters()
+        parsed = json.loads(definition)
+        steps = [x["type"] for x in (parsed["normalizer"] or {}).get("normalizers", [])]
+        splits = [x.get("pattern", {}).get("Regex") for x in (parsed["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self.by_runs = steps == ["NFC", "Replace", "Lowercase"] and splits == [LETTERS_APART, None]
+
+    def run_ids(self, run: str) -> bytes:
+        """The ids of lower-cased letters or punctuation, straight from the BPE model."""
+        spelled = "".join(self.characters[b] for b in run.encode())
+        return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words. Plain ones are put together from runs, which repeat more often."""
+        whole = []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            if self.by_runs and PLAIN_WORD.fullmatch(text) and "<|" not in text:
+                runs = RUNS.findall(text.lower())
+                for run in runs:
+                    if run not in self.runs:
+                        self.runs[run] = self.run_ids(run)
+                self.known[word] = b"".join(map(self.runs.__getitem__, runs))
+            else:
+                whole.append((word, text))
+        found = self.tokenizer.encode_batch_fast([text for _, text in whole], add_special_tokens=False)
+        self.known.update((word, np.array(x.ids, "<u4").tobytes()) for (word, _), x in zip(whole, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words} - self.known.keys())
-        if new:
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found))
+        for cache in (self.known, self.runs):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        self.learn(list({word for words in split for word in words} - self.known.keys()))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
