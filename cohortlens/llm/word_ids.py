@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from cohortlens.llm.byte_bpe import byte_characters
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 
 #: The split pattern of tokenizers that take runs of letters and of punctuation apart.
 LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,8 +55,8 @@ class WordIds:
 
     def run_ids(self, run: str) -> bytes:
         """The ids of lower-cased letters or punctuation, straight from the BPE model."""
-        spelled = "".join(self.characters[b] for b in run.encode())
-        return np.array([token.id for token in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        spelled = run if run.isascii() else "".join([self.characters[b] for b in run.encode()])
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(spelled)])
 
     def learn(self, words: list[bytes]) -> None:
         """Encode new words. Plain ones are put together from runs, which repeat more often."""
