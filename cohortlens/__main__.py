@@ -11,11 +11,24 @@ The session comes from ``spark-submit`` settings when present, else a local one.
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+#: Jobs whose rows are data checks; the command fails when one did not pass.
+CHECKING_JOBS = {"model_persons"}
+
+
+def typed(job: Callable, name: str, text: str) -> object:
+    """A parameter's text as the type of its default value: number, boolean or text."""
+    default = inspect.signature(job).parameters[name].default if name in inspect.signature(job).parameters else None
+    if isinstance(default, bool):
+        return text.lower() in ("true", "yes", "1")
+    return type(default)(text) if isinstance(default, (int, float)) else text
+
 
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run the job and print or write its result."""
@@ -44,13 +57,19 @@ def main(argv: list[str] | None = None) -> int:
         from cohortlens.session import local_session
 
         spark = local_session(app=f"cohortlens-{args.job}")
-    params = dict(p.split("=", 1) for p in args.param)
+    given = dict(p.split("=", 1) for p in args.param)
+    params = {k: typed(JOBS[args.job], k, v) for k, v in given.items()} if args.job in JOBS else given
     df = run_job(spark, args.job, args.folder, **params)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
         print(f"wrote {args.out}")
     else:
         df.show(args.rows, truncate=False)
+    if args.job in CHECKING_JOBS:
+        failed = df.filter("NOT passed").count()
+        if failed:
+            print(f"{failed} data checks failed", file=sys.stderr)
+            return 1
     return 0
 
 

@@ -7,7 +7,7 @@ string member holding a number gives NULL rather than the number's text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +26,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects name a member twice, as the standard allows; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_body(body: Column | str) -> Column:
-    """Body text as VARIANT; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """Body text as VARIANT; NULL when the text is NULL or not exactly one JSON value.
+
+    The parser ignores what follows a complete value. Inside an array of two, the body can
+    be followed by nothing else.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(",0]")))
+    whole = F.try_variant_get(wrapped, "$[2]", "variant").isNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def data_array(parsed: Column | str) -> Column:
@@ -111,6 +122,7 @@ def person_columns(element: Column | str, fields: list[T.StructField]) -> list[C
 
 
 __all__ = [
+    "allow_repeated_members",
     "attempt_succeeds",
     "data_array",
     "json_kind",

@@ -19,7 +19,7 @@ Job = Callable[..., DataFrame]
 JOBS: dict[str, Job] = {
     f.__name__: f
     for f in [
-        persons.anonymize_persons, persons.anonymize_persons_compat, persons.stage_persons,
+        persons.anonymize_persons, persons.anonymize_persons_compat, persons.anonymize_by_composite_key, persons.stage_persons,
         marts.provider_share_in_country, marts.provider_share_in_band, marts.top_countries, marts.leaderboard,
         marts.analytics_summary, marts.provider_share_by_country, marts.provider_share_by_band,
         marts.provider_share_by_country_band, marts.provider_counts, marts.top_countries_per_provider,

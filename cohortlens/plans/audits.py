@@ -17,8 +17,8 @@ from cohortlens.sources.tables import new_location, read_table
 
 # Columns that describe where and when a record was delivered, not the person.
 DELIVERY_COLUMNS = ["run_id", "batch_id", "pos", "fetched_at"]
-# Raw runs with at most this many estimated distinct ids are counted exactly.
-EXACT_DISTINCT_BELOW = 1500
+# Base-2 logarithm of how many ids a distinct-count sketch keeps.
+SKETCH_LOG_SIZE = 16
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,10 @@ def quarantine_records(spark: SparkSession, folder: str, out: str | None = None)
     out = out or new_location(spark, "quarantine")
     raw = _raw(spark, folder)
     checked = raw.dropDuplicates(RECORD_ORDER).withColumn("reasons", record_failures(raw))
-    checked.withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy("quarantined").parquet(out)
-    return spark.read.parquet(f"{out}/quarantined=true").select(*RECORD_ORDER, "id", "reasons")
+    marked = checked.withColumn("quarantined", F.size("reasons") > 0)
+    marked.write.mode("overwrite").partitionBy("quarantined").parquet(out)
+    # With the schema given, a folder without failing records, or with none at all, reads as empty.
+    return spark.read.schema(marked.schema).parquet(out).filter("quarantined").select(*RECORD_ORDER, "id", "reasons")
 
 
 def invalid_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,26 +141,15 @@ def fetch_vs_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_ids_per_run(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_ids_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: rows landed and an estimate of its distinct ids.
 
-    Large runs use a HyperLogLog++ sketch (merged map-side, a few KB per run). Runs
-    whose estimate is small are recounted exactly over their own rows only, so
-    small runs are never off by the sketch's error.
+    One pass with a theta sketch per run, merged map-side. Up to tens of thousands of
+    distinct ids the sketch holds them all, so small runs are exact.
     """
-    raw = _raw(spark, folder).select("run_id", "id")
-    est = raw.groupBy("run_id").agg(
-        F.count(F.lit(1)).cast("long").alias("landed"),
-        F.approx_count_distinct("id", rsd).alias("_est"),
-    )
-    small = est.filter(F.col("_est") <= EXACT_DISTINCT_BELOW).select("run_id")
-    exact = (
-        raw.join(small, on="run_id", how="left_semi")
-        .groupBy("run_id")
-        .agg(F.count_distinct("id").alias("_exact"))
-    )
-    return est.join(exact, on="run_id", how="left").select(
-        "run_id", "landed", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("distinct_ids")
+    ids = F.theta_sketch_estimate(F.theta_sketch_agg("id", SKETCH_LOG_SIZE))
+    return _raw(spark, folder).groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("long").alias("landed"), ids.cast("double").alias("distinct_ids")
     )
 
 

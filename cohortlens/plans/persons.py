@@ -9,6 +9,7 @@ only the id, the record's position and the already-masked values move.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ RECORD_ORDER = ["run_id", "batch_id", "pos"]
 MASKED_VALUES = ["age", "_bad_birthday", "email_provider", "country", "masked_zipcode"]
 
 
-def masked_values(raw: DataFrame, as_of: dt.date | str | None = P.DEFAULT_AS_OF) -> DataFrame:
-    """Per raw record: its id and order columns plus the masked values the table keeps."""
+def masked_values(raw: DataFrame, as_of: dt.date | str | None = P.DEFAULT_AS_OF, carry: Sequence[str] = ()) -> DataFrame:
+    """Per raw record: its id and order columns plus the masked values the table keeps,
+    and the columns named in ``carry`` as they are."""
     return raw.select(
+        *carry,
         "id",
         *RECORD_ORDER,
         P.age_in_years("birthday", as_of).alias("age"),
@@ -50,9 +53,23 @@ def anonymize_records(
     record fails the job. ``compat`` writes the legacy shifted label ``[age-(age+9)]``
     below 60 instead of the decade.
     """
-    keys = keys or ["id"]
-    survivors = first_per_key(masked_values(raw, as_of), keys, RECORD_ORDER, MASKED_VALUES)
-    return masked_rows(survivors, compat)
+    if not keys or keys == ["id"]:
+        return masked_rows(first_per_key(masked_values(raw, as_of), ["id"], RECORD_ORDER, MASKED_VALUES), compat)
+    # Keys travel under names of their own, since masked columns may share theirs.
+    named = {f"_key_{i}": F.col(k) for i, k in enumerate(keys)}
+    values = masked_values(raw.withColumns(named), as_of, list(named))
+    return masked_rows(first_per_key(values, list(named), RECORD_ORDER, ["id", *MASKED_VALUES]), compat)
+
+
+def anonymize_by_composite_key(spark: SparkSession, folder: str, as_of: dt.date | str | None = P.DEFAULT_AS_OF) -> DataFrame:
+    """Masked persons told apart by id, email and birthday together.
+
+    The service gives unrelated people one fallback id, so the id alone would keep one of
+    them. The stored id is a hash of the three values; NULL differs from an empty text.
+    """
+    raw = read_table(spark, folder, "raw_persons")
+    parts = [F.col("id"), *(x for c in ("email", "birthday") for x in (F.col(c).isNull(), F.coalesce(c, F.lit(""))))]
+    return anonymize_records(raw.withColumn("id", F.xxhash64(*parts)), as_of, keys=["id", "email", "birthday"])
 
 
 def masked_rows(survivors: DataFrame, compat: bool = False) -> DataFrame:

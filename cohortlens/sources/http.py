@@ -67,8 +67,11 @@ def _usable(status: int, body: str) -> bool:
 
     if not 200 <= status <= 299:
         return False
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no JSON")
+
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=refuse)
     except ValueError:
         return False
     return isinstance(doc, dict) and isinstance(doc.get("data"), list)
@@ -121,13 +124,10 @@ def fetch_page(
 def _fetch_partitions(transport: Transport, url: str, timeout: float, sleep) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plan in batches:
-            out = []
             for r in plan.itertuples(index=False):
-                out.extend(
-                    fetch_page(transport, url, int(r.run_id), int(r.batch_id), r.gender, int(r.quantity), int(r.seed), timeout, sleep=sleep)
-                )
-            frame = pd.DataFrame(out, columns=[f.name for f in PAGE_ATTEMPT.fields if f.name != "page_id"])
-            yield frame
+                # Page by page, so that a task never holds more than one page's responses.
+                attempts = fetch_page(transport, url, int(r.run_id), int(r.batch_id), r.gender, int(r.quantity), int(r.seed), timeout, sleep=sleep)
+                yield pd.DataFrame(attempts, columns=[f.name for f in PAGE_ATTEMPT.fields if f.name != "page_id"])
 
     return run
 

@@ -23,6 +23,7 @@ def classify_attempts(pages: DataFrame) -> DataFrame:
     (status outside 2xx) or 'bad_body' (2xx but unusable); ``bad_reason`` is
     'not_json' or 'no_data' for bad bodies.
     """
+    G.allow_repeated_members(pages.sparkSession)
     parsed = G.parse_body("body")
     data = G.data_array(parsed)
     no_response = F.col("error").isNotNull() | F.col("http_status").isNull()
@@ -101,6 +102,7 @@ def chosen_data(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``data`` arrays of chosen attempts: ``chosen`` holds ``page_id`` plus any
     columns to carry. Bodies are parsed again only for the chosen attempts; the join
     is on the small chosen side (broadcast by adaptive execution while it is small)."""
+    G.allow_repeated_members(pages.sparkSession)
     bodies = pages.select("page_id", *PAGE_KEY, "body").join(chosen, on="page_id", how="inner")
     return bodies.withColumn("data", G.data_array(G.parse_body("body"))).drop("body")
 

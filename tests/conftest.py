@@ -53,10 +53,6 @@ RAW_DEFAULTS = {
 }
 
 
-def address(country="Germany", zipcode="10115", city="Town", street="1 Road"):
-    return (street, city, zipcode, country, "DE", 0.0, 0.0)
-
-
 @pytest.fixture
 def raw_rows(spark):
     """Build raw person records from dicts; unspecified fields take harmless defaults.

@@ -1,9 +1,12 @@
 """Masking, survivor choice, staging and the marts on small hand-built rows."""
 
+import pytest
+from person_rows import address
+from pyspark.sql import functions as F
+
 from cohortlens.plans import marts as M
 from cohortlens.plans.persons import anonymize_records, stage
 from cohortlens.schemas import PERSON_COLUMNS
-from conftest import address
 
 
 def test_survivor_is_smallest_position(raw_rows):
@@ -68,8 +71,31 @@ def test_stage_bands(persons_rows):
 
 
 def test_stage_keeps_provider_and_country_exactly(persons_rows):
-    staged = stage(persons_rows([(20, "gmail.com", "US"), (21, "yahoo.com", "US"), (30, " GMAIL.COM", None)]))
-    assert staged.collect() == [("[18-20]", "gmail.com", "US"), ("[21-30]", "yahoo.com", "US"), ("[21-30]", " GMAIL.COM", None)]
+    kept = [(44, "", ""), (52, "Mail.Example ", "Österreich"), (79, None, " Peru")]
+    staged = stage(persons_rows([*kept, (12, "mail.example", "Peru")])).collect()
+    assert {(r["email_provider"], r["country"]) for r in staged} == {k[1:] for k in kept}
+
+
+def test_composite_keys_keep_unrelated_people_apart(spark, scratch, raw_rows):
+    from cohortlens.plans.persons import anonymize_by_composite_key
+
+    people = [("a@x.example", "1980-05-05"), ("a@x.example", None), (None, "1980-05-05"), ("", "1980-05-05"), ("A@x.example", "1980-05-05")]
+    rows = [{"id": 1, "pos": i, "email": e, "birthday": b, "address": address(f"C{i}")} for i, (e, b) in enumerate(people * 2)]
+    raw_rows(rows).write.parquet(f"{scratch}/t/raw_persons.parquet")
+    found = anonymize_by_composite_key(spark, f"{scratch}/t").collect()
+    assert sorted(r["country"] for r in found) == ["C0", "C1", "C2", "C3", "C4"]
+    assert len({r["id"] for r in found}) == 5
+    with_country = raw_rows(rows).withColumn("country", F.col("address.country"))
+    assert anonymize_records(with_country, keys=["id", "country"]).count() == 10
+    assert anonymize_records(raw_rows(rows), keys=["email", "birthday"]).count() == 5
+
+
+@pytest.mark.parametrize("emails", [[], ["fine@mail.example"]])
+def test_quarantine_of_clean_records_is_empty(spark, scratch, raw_rows, emails):
+    from cohortlens.plans.audits import quarantine_records
+
+    raw_rows([{"email": e, "address": address()} for e in emails]).write.parquet(f"{scratch}/t/raw_persons.parquet")
+    assert quarantine_records(spark, f"{scratch}/t", f"{scratch}/out").count() == 0
 
 
 def _staging(spark, counts):

@@ -11,7 +11,7 @@ from cohortlens.plans.persons import anonymize_records, stage
 from cohortlens.schemas import FETCH_RUN
 from cohortlens.streaming import pages as SG
 from cohortlens.streaming import persons as SP
-from conftest import address
+from person_rows import address
 from test_pages_http import T0, attempts_df
 from transports import page_body
 
