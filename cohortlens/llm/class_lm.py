@@ -126,7 +126,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, rounds: int = ROUNDS) ->
 
             shift(old, -1)
             # What changes when the word joins each class: its row, its column and their totals.
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # Its neighbours' totals grow wherever it goes.
+            rows, columns = table.sum(axis=1) + left, table.sum(axis=0) + right
             diagonal = np.diagonal(table)
             gain = (entropy(table + right) - entropy(table)).sum(axis=1) + (entropy(table + left[:, None]) - entropy(table)).sum(axis=0)
             both = entropy(diagonal + right + left + own) - entropy(diagonal + right) - entropy(diagonal + left) + entropy(diagonal)
@@ -223,9 +224,12 @@ def train(docs: DataFrame, text_column: str = "text") -> ClassModel:
     moves = np.zeros((CLASSES + 1, CLASSES + 2))
     for r in steps:
         moves[r.state, r["class"]] = r.n
-    frequency = (moves.sum(axis=0) + 1) / (moves.sum() + CLASSES + 2)
-    transitions = np.log10((moves + PRIOR * frequency) / (moves.sum(axis=1, keepdims=True) + PRIOR))
     of_class = np.bincount(vocabulary.classes, weights=counts, minlength=CLASSES + 2)
+    used = of_class > 0
+    used[[0, rare_class]] = True  # any text can end, or go on with an unseen word
+    frequency = (moves.sum(axis=0) + 1) * used / (moves.sum() + used.sum())
+    with np.errstate(divide="ignore"):  # classes without words are never asked for
+        transitions = np.log10((moves + PRIOR * frequency) / (moves.sum(axis=1, keepdims=True) + PRIOR))
     emissions = np.log10(np.maximum(counts, 1) / np.maximum(of_class[vocabulary.classes], 1))
     emissions[-1] = 0
     return ClassModel(vocabulary, counts, transitions, emissions, total, distinct, int(total - counts.sum()), counted.filter(~is_common))
