@@ -95,7 +95,7 @@ def half_up_percent(n: Column, d: Column) -> Column:
     n = n.cast("long")
     d = d.cast("long")
     scaled = (F.lit(20000) * n + d).cast("long")
-    return F.when(d > 0, F.floor(scaled / (F.lit(2) * d)) / F.lit(100.0)).otherwise(F.lit(None).cast("double"))
+    return F.when(d > 0, F.call_function("div", scaled, F.lit(2) * d) / F.lit(100.0)).otherwise(F.lit(None).cast("double"))
 
 
 __all__ = [

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortlens.sources.tables import _fs_and_path, new_location, table_path
 
 EPOCH = "epoch"
+#: Micro-batches between two foldings of a sink into one table.
+FOLD_EVERY = 50
 
 
 def stream_table(
@@ -39,15 +41,45 @@ def stream_table(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def epoch_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that replaces the batch's own folder on replay."""
+def folding_sink(
+    path: str, schema: T.StructType, keys: list[str], every: int = FOLD_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer for the latest row per key.
+
+    Each batch replaces its own folder on replay. After every ``every`` batches the
+    latest rows so far are folded into one table, so that readers merge it with fewer
+    than ``every`` batches however long the stream has run.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        if (epoch_id + 1) % every == 0:
+            rows = current_rows(batch.sparkSession, path, schema, keys, before=epoch_id)
+            rows.write.mode("overwrite").parquet(f"{path}-folded/{EPOCH}={epoch_id}")
 
     return write
 
 
+def last_fold(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The batch up to which the newest complete folded table reaches (below ``before``)."""
+    fs, pattern = _fs_and_path(spark, f"{path}-folded/{EPOCH}=*/_SUCCESS")
+    done = [int(f.getPath().getParent().getName().split("=")[1]) for f in fs.globStatus(pattern) or []]
+    return max((e for e in done if before is None or e < before), default=None)
+
+
+def current_rows(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], before: int | None = None
+) -> DataFrame:
+    """The latest row per key of a ``folding_sink``: its newest folded table (below batch
+    ``before``, if given) and the batches after it."""
+    log = read_sink(spark, path, schema)
+    fold = last_fold(spark, path, before)
+    if fold is not None:
+        folded = spark.read.schema(schema).parquet(f"{path}-folded/{EPOCH}={fold}").withColumn(EPOCH, F.lit(fold).cast("long"))
+        log = log.filter(F.col(EPOCH) > fold).unionByName(folded)
+    return latest_per_key(log, keys)
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All epochs of a sink; empty with ``schema`` (plus ``epoch``) when nothing was written."""
     full = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])

@@ -2,30 +2,25 @@
 
 Bodies are parsed in the JVM (VARIANT) as attempts arrive. Attempts may arrive in
 any order, so a page's records are kept per attempt and the page's smallest good
-attempt is chosen when the sink is read; the run monitor keeps per-page state and
-emits +/- deltas so each page is counted once, with its final outcome.
+attempt is chosen when the sink is read; the run monitor keeps one row per page, so
+each page is counted once, with its latest outcome.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import pages as G
 from cohortlens.schemas import LANDED_RECORD, PAGE_ATTEMPT
-from cohortlens.session import ship_code
 from cohortlens.sources import batches as B
 from cohortlens.sources import pages as S
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.common import (
     EPOCH,
-    epoch_sink,
-    latest_per_key,
+    current_rows,
+    folding_sink,
     read_sink,
     run,
     stream_table,
@@ -48,7 +43,6 @@ FAILED_ATTEMPT = T.StructType(
 )
 
 
-
 # ---------------------------------------------------------------------------
 # Unpack.
 
@@ -100,54 +94,38 @@ def unpacked_records(spark: SparkSession, workspace: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Run monitor.
 
-PAGE_STATE = T.StructType(
-    [
-        T.StructField("attempts", T.LongType()),
-        T.StructField("good_attempt", T.IntegerType()),
-        T.StructField("records", T.LongType()),
-    ]
-)
-RUN_DELTA = T.StructType(
+PAGE_FACTS = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
-        T.StructField("attempted", T.LongType()),
-        T.StructField("ok_pages", T.LongType()),
-        T.StructField("failed_pages", T.LongType()),
+        T.StructField("batch_id", T.IntegerType()),
         T.StructField("attempts", T.LongType()),
+        T.StructField("good_attempt", T.IntegerType()),
         T.StructField("records", T.LongType()),
     ]
 )
 
 
-def _page_view(state: tuple | None) -> tuple[int, int, int, int, int]:
-    """(attempted, ok, failed, attempts, records) contributed by one page's state."""
-    if state is None:
-        return 0, 0, 0, 0, 0
-    attempts, good, records = state
-    ok = good is not None
-    return 1, int(ok), int(not ok), int(attempts), int(records) if ok else 0
-
-
-def page_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per page: fold new attempts into its state and emit the change of its
-    contribution to its run's totals."""
-    old = tuple(state.get) if state.exists else None
-    attempts = old[0] if old else 0
-    good = old[1] if old else None
-    records = old[2] if old else 0
-    for pdf in batches:
-        attempts += len(pdf)
-        ok = pdf[pdf["good"]]
-        if not ok.empty:
-            best = ok.sort_values("attempt", kind="stable").iloc[0]
-            if good is None or int(best["attempt"]) < good:
-                good, records = int(best["attempt"]), int(best["n"])
-    new = (attempts, good, records)
-    state.update(new)
-    before, after = _page_view(old), _page_view(new)
-    delta = [a - b for a, b in zip(after, before)]
-    if any(delta):
-        yield pd.DataFrame([(key[0], *delta)], columns=[f.name for f in RUN_DELTA.fields])
+def page_updates(pages: DataFrame) -> DataFrame:
+    """Streaming aggregation: attempts per page, and its smallest good attempt with its
+    record count (both NULL while no attempt succeeded)."""
+    ok = (F.col("outcome") == "ok") & F.col("attempt").between(1, G.MAX_ATTEMPTS)
+    good = F.when(ok, F.struct("attempt", F.size("data").cast("long").alias("n")))
+    per_page = S.classify_attempts(pages).groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("attempts"), F.min(good).alias("_good"))
+    return per_page.select(
+        *PAGE_KEY, "attempts", F.col("_good.attempt").alias("good_attempt"), F.col("_good.n").alias("records")
+    )
+
+
+def run_totals(pages: DataFrame) -> DataFrame:
+    """Per run: pages attempted, ok and failed, attempts and records, from one row per page."""
+    count = F.count(F.lit(1)).cast("long")
+    return pages.groupBy("run_id").agg(
+        count.alias("attempted"),
+        F.count("good_attempt").cast("long").alias("ok_pages"),
+        (count - F.count("good_attempt")).alias("failed_pages"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"),
+    )
 
 
 def stream_fetch_monitor(
@@ -156,27 +134,15 @@ def stream_fetch_monitor(
 ) -> DataFrame:
     """Per run, live: pages attempted, ok and failed, attempts and records.
 
-    Only (page, attempt, good, record count) reach the per-page state function; its
-    deltas are summed per run in a streaming aggregation. Validity, planned pages
-    and kept records come from the static run requests when the result is read.
+    Each micro-batch writes one small row per page it touched. Runs are totalled over
+    the latest row of each page when the result is read; validity, planned pages and
+    kept records come from the static run requests.
     """
     ws = stream_workspace(spark, "stream-monitor", workspace)
-    ship_code(spark)
     pages = stream_table(spark, folder, "person_pages", PAGE_ATTEMPT, max_files_per_trigger)
-    a = S.classify_attempts(pages)
-    small = a.select(
-        *PAGE_KEY,
-        "attempt",
-        ((F.col("outcome") == "ok") & F.col("attempt").between(1, G.MAX_ATTEMPTS)).alias("good"),
-        F.coalesce(F.size("data"), F.lit(0)).cast("long").alias("n"),
-    )
-    deltas = small.groupBy(*PAGE_KEY).applyInPandasWithState(
-        page_deltas, RUN_DELTA, PAGE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = deltas.groupBy("run_id").agg(*[F.sum(c).cast("long").alias(c) for c in RUN_DELTA.names[1:]])
-    run(totals, "update", epoch_sink(f"{ws}/runs"), f"{ws}/checkpoint", interval)
-    current = latest_per_key(read_sink(spark, f"{ws}/runs", RUN_DELTA), ["run_id"])
-    return monitor_report(read_table(spark, folder, "fetch_runs"), current)
+    run(page_updates(pages), "update", folding_sink(f"{ws}/pages", PAGE_FACTS, PAGE_KEY), f"{ws}/checkpoint", interval)
+    totals = run_totals(current_rows(spark, f"{ws}/pages", PAGE_FACTS, PAGE_KEY))
+    return monitor_report(read_table(spark, folder, "fetch_runs"), totals)
 
 
 def monitor_report(runs: DataFrame, totals: DataFrame) -> DataFrame:
@@ -198,7 +164,6 @@ def monitor_report(runs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-
 def _monitor_sql() -> str:
     from cohortlens.plans.fetch import RUN_FETCH_REPORT_SQL
 

@@ -9,13 +9,10 @@ is kept for as long as ids exist (use the RocksDB state store at scale).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions import persons as P
 from cohortlens.functions.rules import half_up_percent
@@ -23,11 +20,10 @@ from cohortlens.operators.shares import DEFAULT_PROVIDER
 from cohortlens.plans.audits import record_failures
 from cohortlens.plans.persons import MASKED_VALUES, RECORD_ORDER, masked_rows, masked_values
 from cohortlens.schemas import RAW_PERSON
-from cohortlens.session import ship_code
 from cohortlens.streaming.common import (
     EPOCH,
-    epoch_sink,
-    latest_per_key,
+    current_rows,
+    folding_sink,
     read_sink,
     run,
     stream_table,
@@ -49,7 +45,6 @@ SURVIVOR = T.StructType(
 )
 
 
-
 # ---------------------------------------------------------------------------
 # Load: survivor per id, kept in Spark's own streaming aggregation state.
 
@@ -80,14 +75,13 @@ def stream_load_persons(
     """
     ws = stream_workspace(spark, "stream-load", workspace)
     raw = stream_table(spark, folder, "raw_persons", RAW_PERSON, max_files_per_trigger)
-    run(survivor_updates(raw, as_of), "update", epoch_sink(f"{ws}/survivors"), f"{ws}/checkpoint", interval)
+    run(survivor_updates(raw, as_of), "update", folding_sink(f"{ws}/survivors", SURVIVOR, ["id"]), f"{ws}/checkpoint", interval)
     return persons_table(spark, ws)
 
 
 def persons_table(spark: SparkSession, workspace: str) -> DataFrame:
     """The current persons table of a streaming load."""
-    log = read_sink(spark, f"{workspace}/survivors", SURVIVOR)
-    return masked_rows(latest_per_key(log, ["id"]))
+    return masked_rows(current_rows(spark, f"{workspace}/survivors", SURVIVOR, ["id"]))
 
 
 # ---------------------------------------------------------------------------
@@ -124,63 +118,30 @@ def stream_quarantine_records(
 
 
 # ---------------------------------------------------------------------------
-# Provider adoption per country, maintained with retractions.
+# Provider adoption per country.
 
-DELTA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("gmail_users", T.LongType()),
-        T.StructField("total_users", T.LongType()),
-    ]
-)
-STATE = T.StructType(
+ADOPTION = T.StructType(
     [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("pos", T.IntegerType()),
+        T.StructField("id", T.LongType()),
         T.StructField("staged", T.BooleanType()),
-        T.StructField("gmail", T.BooleanType()),
+        T.StructField("uses_provider", T.BooleanType()),
         T.StructField("country", T.StringType()),
     ]
 )
 
 
-STATE_FIELDS = [f.name for f in STATE.fields]
-
-
-def _contribution(survivor: tuple | None) -> tuple | None:
-    """(country, 1 if a provider user else 0) for a staged adult survivor, else None."""
-    if survivor is None:
-        return None
-    s = dict(zip(STATE_FIELDS, survivor))
-    return (s["country"], 1 if s["gmail"] else 0) if s["staged"] else None
-
-
-def survivor_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per id: when a smaller (run_id, batch_id, pos) record arrives, retract the old
-    survivor's contribution and add the new one's."""
-    old = tuple(state.get) if state.exists else None
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(RECORD_ORDER, kind="stable").iloc[0]
-        position = (int(top["run_id"]), int(top["batch_id"]), int(top["pos"]))
-        if best is None or position < best[0]:
-            best = (position, top)
-    if best is None or (old is not None and tuple(old[:3]) <= best[0]):
-        return
-    position, top = best
-    new = (*position, bool(top["staged"]), bool(top["gmail"]), None if pd.isna(top["country"]) else top["country"])
-    rows = []
-    was, now = _contribution(old), _contribution(new)
-    if was is not None:
-        rows.append((was[0], -was[1], -1))
-    if now is not None:
-        rows.append((now[0], now[1], 1))
-    state.update(new)
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in DELTA.fields])
+def adoption_updates(raw: DataFrame, provider: str, as_of: dt.date | str | None = P.DEFAULT_AS_OF) -> DataFrame:
+    """Streaming aggregation: per id, whether its first record is a staged adult and uses
+    ``provider``, and its country. Combined within each micro-batch before the shuffle."""
+    facts = masked_values(raw, as_of).select(
+        "id",
+        *RECORD_ORDER,
+        F.coalesce(F.col("age").between(P.STAGING_MIN_AGE, P.STAGING_MAX_AGE), F.lit(False)).alias("staged"),
+        F.coalesce(F.col("email_provider") == F.lit(provider), F.lit(False)).alias("uses_provider"),
+        "country",
+    )
+    first = F.min(F.struct(*RECORD_ORDER, *ADOPTION.names[1:])).alias("_s")
+    return facts.groupBy("id").agg(first).select("id", *[F.col(f"_s.{c}").alias(c) for c in ADOPTION.names[1:]])
 
 
 def stream_gmail_by_country(
@@ -194,34 +155,19 @@ def stream_gmail_by_country(
 ) -> DataFrame:
     """Per-country provider adoption among staged adults, kept current as records land.
 
-    Only the staging band, the provider match and the country of each record reach
-    the per-id state function; the per-country totals are a streaming sum of its
-    +1/-1 deltas, written per micro-batch. A record whose birthday does not parse
-    counts as not staged here (the load job fails on it instead).
+    Each micro-batch writes the ids whose first record changed; the countries are
+    counted over the latest row of each id, so a replaced record no longer counts. A
+    record whose birthday does not parse counts as not staged here (the load job fails
+    on it instead).
     """
     ws = stream_workspace(spark, "stream-gmail", workspace)
-    ship_code(spark)
     raw = stream_table(spark, folder, "raw_persons", RAW_PERSON, max_files_per_trigger)
-    masked = masked_values(raw, as_of).select(
-        "id",
-        *RECORD_ORDER,
-        F.coalesce(F.col("age").between(P.STAGING_MIN_AGE, P.STAGING_MAX_AGE), F.lit(False)).alias("staged"),
-        F.coalesce(F.col("email_provider") == F.lit(provider), F.lit(False)).alias("gmail"),
-        "country",
-    )
-    deltas = masked.groupBy("id").applyInPandasWithState(
-        survivor_deltas, DELTA, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    totals = deltas.groupBy("country").agg(
-        F.sum("gmail_users").cast("long").alias("gmail_users"), F.sum("total_users").cast("long").alias("total_users")
-    )
-    run(totals, "update", epoch_sink(f"{ws}/countries"), f"{ws}/checkpoint", interval)
-    current = latest_per_key(read_sink(spark, f"{ws}/countries", DELTA), ["country"])
-    return current.filter(F.col("total_users") > 0).select(
-        "country",
-        "gmail_users",
-        "total_users",
-        half_up_percent(F.col("gmail_users"), F.col("total_users")).alias("gmail_percentage"),
+    sink = folding_sink(f"{ws}/people", ADOPTION, ["id"])
+    run(adoption_updates(raw, provider, as_of), "update", sink, f"{ws}/checkpoint", interval)
+    users, total = F.count_if("uses_provider").cast("long"), F.count(F.lit(1)).cast("long")
+    staged = current_rows(spark, f"{ws}/people", ADOPTION, ["id"]).filter("staged")
+    return staged.groupBy("country").agg(
+        users.alias("gmail_users"), total.alias("total_users"), half_up_percent(users, total).alias("gmail_percentage")
     )
 
 

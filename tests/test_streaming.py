@@ -11,6 +11,7 @@ from cohortlens.plans.persons import anonymize_records, stage
 from cohortlens.schemas import FETCH_RUN
 from cohortlens.streaming import pages as SG
 from cohortlens.streaming import persons as SP
+from cohortlens.streaming.common import current_rows, folding_sink, last_fold
 from person_rows import address
 from test_pages_http import T0, attempts_df
 from transports import page_body
@@ -142,3 +143,29 @@ def test_monitor_resumes_without_double_counting(spark, scratch):
     assert rows_of(live) == rows_of(fetch_report_of(runs, a1.unionByName(a2)))
     row = live.first()
     assert (row["attempted"], row["ok_pages"], row["failed_pages"], row["attempts"], row["records"], row["kept"]) == (3, 2, 1, 4, 5, 4)
+
+
+def test_folding_keeps_the_latest_row_per_key(spark, scratch):
+    schema = "k long, v string"
+    typed = spark.createDataFrame([], schema).schema
+    sink = folding_sink(f"{scratch}/s", typed, ["k"], every=2)
+    batches = [[(1, "a"), (2, "a")], [(1, "b")], [(3, "c")], [(2, None)], [(1, "e")]]
+    for epoch, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), epoch)
+    want = [(1, "e"), (2, None), (3, "c")]
+    assert last_fold(spark, f"{scratch}/s") == 3
+    assert sorted(map(tuple, current_rows(spark, f"{scratch}/s", typed, ["k"]).collect())) == want
+    # A batch repeated after a restart replaces its own rows, in the folded table too.
+    sink(spark.createDataFrame([(2, "d")], schema), 3)
+    assert sorted(map(tuple, current_rows(spark, f"{scratch}/s", typed, ["k"]).collect())) == [(1, "e"), (2, "d"), (3, "c")]
+
+
+def test_live_reports_run_without_python(spark, raw_rows):
+    plans = [
+        SP.adoption_updates(raw_rows([{"id": 1}]), "gmail.com"),
+        SG.page_updates(attempts_df(spark, [(1, 0, 1, 500, "busy", None)])),
+    ]
+    for df in plans:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Pandas" not in plan and "Python" not in plan
+        assert plan.count("Aggregate") >= 2  # combined before the shuffle
