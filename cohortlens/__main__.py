@@ -18,8 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-#: Jobs whose rows are data checks; the command fails when one did not pass.
-CHECKING_JOBS = {"model_persons"}
+#: Jobs that return data checks, with the rows that show a failed one; the command then fails.
+CHECKING_JOBS = {"model_persons": "NOT passed", "fetch_and_report": "metric = 'check_failures' AND value > 0"}
 
 
 def typed(job: Callable, name: str, text: str) -> object:
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         df.show(args.rows, truncate=False)
     if args.job in CHECKING_JOBS:
-        failed = df.filter("NOT passed").count()
+        failed = df.filter(CHECKING_JOBS[args.job]).count()
         if failed:
             print(f"{failed} data checks failed", file=sys.stderr)
             return 1

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import audits, fetch, ingest, marts, persons, quality, reports
+from cohortlens.plans import audits, fetch, ingest, marts, persons, quality, release, reports, runs
 from cohortlens.streaming import pages as stream_pages
 from cohortlens.streaming import persons as stream_persons
 
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
         fetch.run_fetch_report, fetch.retry_stats, fetch.response_latency, fetch.pages_to_refetch,
         ingest.land_raw_records, ingest.ingest_persons, ingest.combine_pulls, ingest.refresh_persons,
         ingest.cluster_persons, ingest.find_key_conflicts, ingest.append_persons, ingest.append_new_persons,
+        reports.load_valid_persons, release.release_persons, runs.fetch_and_report, runs.refetch_and_merge,
         reports.model_persons, reports.report_persons, reports.persons_from_landing_report, reports.run_all,
         stream_pages.stream_unpack_pages, stream_pages.stream_fetch_monitor,
         stream_persons.stream_load_persons, stream_persons.stream_gmail_by_country,

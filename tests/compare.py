@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["raw_persons", "persons_loaded", "person_pages", "fetch_runs"]
+TABLES = ["raw_persons", "persons_loaded", "person_pages", "fetch_runs", "refetched_pages"]
 
 
 def data_root() -> str:

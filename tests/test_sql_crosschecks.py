@@ -16,6 +16,8 @@ MODULES = [
     "cohortlens.plans.fetch",
     "cohortlens.plans.ingest",
     "cohortlens.plans.reports",
+    "cohortlens.plans.release",
+    "cohortlens.plans.runs",
     "cohortlens.streaming.persons",
     "cohortlens.streaming.pages",
 ]
