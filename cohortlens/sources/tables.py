@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,26 +167,40 @@ def append_new_keys(spark: SparkSession, new_rows: DataFrame, path: str, key: st
 
 # Columns the stored table is laid out by, so filtered reads can skip row groups.
 CLUSTER_COLUMNS = ["email_provider", "country", "age_group"]
-# Hash bits per column in the interleaved (Z-order) key: 3 x 20 bits fit in a long.
-ZORDER_BITS = 20
+# Bits per column in the interleaved (Z-order) key: each column is cut into 64 equal shares.
+ZORDER_BITS = 6
+# Leading bytes of a text that decide its place in the order; they fit in a long.
+ORDER_BYTES = 7
 
 
-def zorder_key(columns: list[str], bits: int = ZORDER_BITS):
-    """Interleave ``bits`` hash bits of each column into one long (a Z-order key).
+def text_order(c: str) -> Column:
+    """The first bytes of a text as a number, so that numbers sort as the texts do."""
+    digits = F.rpad(F.hex(F.encode(F.col(c), "utf-8")), 2 * ORDER_BYTES, "0")
+    return F.conv(digits, 16, 10).cast("long")
 
-    Rows close on the key share hash buckets in every column, so a file or row group
-    holds few distinct values of each; Parquet's dictionary and min/max statistics
-    then skip data for equality filters on any one of the columns. NULL and ``''``
-    hash to different buckets.
+
+def share_number(value: Column, limits: list[int]) -> Column:
+    """How many of the limits ``value`` reaches; 0 for NULL."""
+    reached = F.filter(F.lit(limits).cast("array<long>"), lambda limit: limit <= value)
+    return F.when(value.isNull(), F.lit(0)).otherwise(F.size(reached)).cast("long")
+
+
+def zorder_key(rows: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Column:
+    """Interleave the bits of each column's share number into one long (a Z-order key).
+
+    Shares follow the order of the values: their limits are quantiles over all rows, so a
+    frequent value takes up as many share numbers as its rows deserve. Rows close on the
+    key are then close in every column, and the smallest and largest value that Parquet
+    keeps per file and row group rule out most of them. NULL counts as the lowest value.
     """
-    mask = (1 << bits) - 1
-    hashed = [F.xxhash64(F.col(c)).bitwiseAND(F.lit(mask)) for c in columns]
+    cuts = [i / 2**bits for i in range(1, 2**bits)]
+    limits = rows.agg(*[F.percentile_approx(text_order(c), cuts).alias(c) for c in columns]).first()
     key = F.lit(0).cast("long")
-    n = len(columns)
-    for bit in range(bits):
-        for j, h in enumerate(hashed):
-            one = F.shiftright(h, bit).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(one, bit * n + j))
+    for j, c in enumerate(columns):
+        share = share_number(text_order(c), limits[c] or [])
+        for bit in range(bits):
+            one = F.shiftright(share, bit).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(one, bit * len(columns) + j))
     return key
 
 
@@ -204,8 +218,8 @@ def write_clustered(
     """
     rows = conform(df, PERSONS)
     if layout == "zorder":
-        order = [zorder_key(columns).alias("_z"), F.col(key)]
-        rows = rows.withColumn("_z", order[0])
+        rows = materialize(rows)  # read for the quantiles, the range limits and the write
+        rows = rows.withColumn("_z", zorder_key(rows, columns))
         ordered = rows.repartitionByRange(F.col("_z"), F.col(key)).sortWithinPartitions("_z", key).drop("_z")
     elif layout == "sorted":
         cols = [*columns, key]
