@@ -14,6 +14,7 @@ MODULES = [
     "cohortlens.plans.quality",
     "cohortlens.plans.audits",
     "cohortlens.plans.fetch",
+    "cohortlens.plans.history",
     "cohortlens.plans.ingest",
     "cohortlens.plans.reports",
     "cohortlens.plans.release",
