@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import pages as G
 from cohortlens.functions import persons as P
 from cohortlens.plans.fetch import ATTEMPT_OUTCOMES_CTE, PLAN_BATCHES_SQL, UNPACKED_RECORDS_CTE
-from cohortlens.plans.ingest import ingest, kept_pages, records_of_kept
+from cohortlens.plans.ingest import ingest, run_cuts, trimmed_records
 from cohortlens.plans.persons import anonymize_ctes, anonymize_records, stored_persons
 from cohortlens.plans.reports import model, report_of
 from cohortlens.schemas import LANDED_RECORD, PERSON_COLUMNS
@@ -113,10 +113,9 @@ def refetch_and_merge(
     lacking.write.mode("overwrite").parquet(f"{ws}/incomplete")
     completed = materialize(missing.select("run_id").distinct().join(lacking, on="run_id", how="left_anti"))
 
-    # Page ids of the two captures may coincide, so each page remembers which one holds it.
-    both = before.withColumn("again", F.lit(False)).unionByName(after.withColumn("again", F.lit(True)))
-    kept = materialize(kept_pages(both.join(completed, on="run_id", how="left_semi"), runs, carry=["again"]))
-    records = records_of_kept(pages, kept.filter("NOT again")).unionByName(records_of_kept(new, kept.filter("again")))
+    # A page answered well before was not requested again, so each good page is in one capture.
+    cuts = run_cuts(before.unionByName(after).join(completed, on="run_id", how="left_semi"), runs)
+    records = trimmed_records(pages, before, cuts).unionByName(trimmed_records(new, after, cuts))
     writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
     writer.parquet(f"{ws}/landing")
     landed = spark.read.schema(LANDED_RECORD).parquet(f"{ws}/landing").join(completed, on="run_id", how="left_semi")

@@ -1,8 +1,8 @@
 """From captured HTTP attempts to page outcomes and typed person records.
 
-Each body is parsed once, into VARIANT, in the projection over the scan. Page-level
-steps then group small rows by ``(run_id, batch_id)``; only the chosen attempt's
-``data`` array travels on to be exploded into records.
+Each body is parsed into VARIANT in the projection over the scan. Page-level steps group
+small rows by ``(run_id, batch_id)``. Bodies stay where they were read: the few good attempts
+that do not count are taken out by their ids, and the rest is exploded into records in place.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import pages as G
 from cohortlens.schemas import PERSON_FIELDS
+from cohortlens.sources.tables import materialize
 
 PAGE_KEY = ["run_id", "batch_id"]
 
@@ -48,8 +49,9 @@ def _counts_toward_outcome() -> Column:
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """One small row per page, from one parse of its bodies: attempts made, the
-    smallest good attempt (its number, ``page_id`` and record count) and the last
-    attempt's status and error. Everything page-level derives from this table.
+    smallest good attempt (its number, ``page_id`` and record count), the ``page_id``s of
+    other good attempts and the last attempt's status and error. Everything page-level
+    derives from this table.
     """
     attempts = classify_attempts(pages)
     good = F.when(
@@ -66,12 +68,14 @@ def page_summary(pages: DataFrame) -> DataFrame:
     return attempts.groupBy(*PAGE_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
         F.min(good).alias("_good"),
+        F.collect_set(good["page_id"]).alias("_good_ids"),
         F.max(last).alias("_last"),
     ).select(
         *PAGE_KEY,
         F.col("_good").isNotNull().alias("ok"),
         F.col("_good.attempt").cast("int").alias("good_attempt"),
         F.col("_good.page_id").alias("good_page_id"),
+        F.array_remove("_good_ids", F.col("_good.page_id")).alias("superseded"),
         "attempts",
         F.col("_good.records").cast("int").alias("records"),
         F.col("_last.attempt").alias("last_attempt"),
@@ -98,26 +102,44 @@ def failed_from_summary(summary: DataFrame) -> DataFrame:
     return summary.filter(~F.col("ok")).select(*PAGE_KEY, "attempts", "last_attempt", "last_status", "last_error")
 
 
-def chosen_data(pages: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ``data`` arrays of chosen attempts: ``chosen`` holds ``page_id`` plus any
-    columns to carry. Bodies are parsed again only for the chosen attempts; the join
-    is on the small chosen side (broadcast by adaptive execution while it is small)."""
+def superseded_attempts(summary: DataFrame) -> DataFrame:
+    """``page_id`` of good attempts that an earlier good attempt for the same page makes
+    void. There are few, since requests for a page stop at the first good answer.
+
+    Written once, so that Spark knows the size and sends it to the bodies while it is small.
+    """
+    return materialize(summary.select(F.explode("superseded").alias("page_id")), "superseded")
+
+
+def good_data(pages: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Per attempt that may count for its page: its number and its ``data`` array, which is
+    NULL where the body is unusable."""
     G.allow_repeated_members(pages.sparkSession)
-    bodies = pages.select("page_id", *PAGE_KEY, "body").join(chosen, on="page_id", how="inner")
-    return bodies.withColumn("data", G.data_array(G.parse_body("body"))).drop("body")
+    answered = pages.filter(_answered()).join(superseded, on="page_id", how="left_anti")
+    return answered.select(*PAGE_KEY, "attempt", G.data_array(G.parse_body("body")).alias("data"))
+
+
+def _answered() -> Column:
+    """Attempts that a server answered with success; only their bodies can be good."""
+    status = F.col("http_status").between(G.OK_STATUS_MIN, G.OK_STATUS_MAX)
+    return F.col("error").isNull() & status & F.col("attempt").between(1, G.MAX_ATTEMPTS)
 
 
 def good_pages_of(pages: DataFrame) -> DataFrame:
-    """Per page with a good attempt: that attempt's number and its ``data`` array."""
-    attempts = classify_attempts(pages).filter(_counts_toward_outcome())
-    return attempts.groupBy(*PAGE_KEY).agg(
-        F.min("attempt").alias("attempt"), F.min_by("data", "attempt").alias("data")
-    )
+    """As ``good_data``, from the captured attempts alone.
+
+    Only pages answered with success more than once need a look at their bodies to tell
+    which attempt counts; that takes the small columns to find out.
+    """
+    answers = pages.filter(_answered())
+    several = materialize(answers.groupBy(*PAGE_KEY).count().filter("count > 1").select(*PAGE_KEY), "answered-again")
+    return good_data(pages, superseded_attempts(page_summary(answers.join(several, on=PAGE_KEY, how="left_semi"))))
 
 
 def explode_records(good_pages: DataFrame) -> DataFrame:
     """One row per ``data`` element with its 0-based position, members typed strictly."""
-    elems = good_pages.select(*PAGE_KEY, F.posexplode("data").alias("pos", "_el"))
+    # Spark would test the array of a plain explode in a filter of its own, parsing each body twice.
+    elems = good_pages.select(*PAGE_KEY, F.posexplode_outer("data").alias("pos", "_el")).filter(F.col("pos").isNotNull())
     return elems.select(
         F.col("run_id").cast("long").alias("run_id"),
         F.col("batch_id").cast("int").alias("batch_id"),

@@ -185,3 +185,33 @@ def test_landing_trims_each_run_to_its_total(spark):
     assert sorted(by_run[1]) == [(0, p) for p in range(10)] + [(1, p) for p in range(10)] + [(2, p) for p in range(5)]
     assert sorted(by_run[2]) == [(0, p) for p in range(5)]
     assert 3 not in by_run
+
+
+def test_long_runs_are_planned_and_cut_across_blocks(spark):
+    from cohortlens.plans.ingest import PAGES_PER_BLOCK, page_cutoffs
+
+    pages = 2 * B.PAGES_PER_BLOCK + 1
+    plan = B.plan_pages(runs_df(spark, [(1, "male", 10, 10 * pages)]))
+    assert plan.count() == plan.select("batch_id").distinct().count() == pages
+    assert plan.agg({"batch_id": "max"}).first()[0] == pages - 1
+
+    edge = PAGES_PER_BLOCK
+    sizes = spark.createDataFrame([(1, b, 10) for b in (edge - 2, edge - 1, edge, edge + 1)], "run_id long, batch_id int, n int")
+    cut = page_cutoffs(sizes, runs_df(spark, [(1, "male", 10, 25)]))
+    assert sorted((r["batch_id"], r["keep"]) for r in cut.collect()) == [(edge - 2, 10), (edge - 1, 10), (edge, 5), (edge + 1, 0)]
+
+
+def test_retries_and_pages_left_to_request(spark, scratch):
+    from cohortlens.plans import fetch
+
+    pages = [
+        (1, 0, 1, 503, "busy", None),
+        (1, 0, 2, 200, page_body(0, 10), None),
+        (1, 1, 1, None, None, "reset"),
+        (1, 1, 2, 200, "cut of", None),
+    ]
+    attempts_df(spark, pages).write.parquet(f"{scratch}/person_pages.parquet")
+    runs_df(spark, [(1, "male", 10, 25), (2, "other", 10, 25)]).write.parquet(f"{scratch}/fetch_runs.parquet")
+    assert sorted(tuple(r) for r in fetch.retry_stats(spark, scratch).collect()) == [(1, 2, 0, 1, 1, 0), (2, 2, 1, 0, 0, 1)]
+    left = fetch.pages_to_refetch(spark, scratch).select("run_id", "batch_id", "gender", "quantity", "seed")
+    assert sorted(tuple(r) for r in left.collect()) == [(1, 1, "male", 10, 1), (1, 2, "male", 10, 2)]

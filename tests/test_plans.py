@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from cohortlens.plans import audits, fetch, marts, persons, quality, reports
+from cohortlens.plans import audits, fetch, ingest, marts, persons, quality, reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -93,3 +93,11 @@ def test_survivor_choice_combines_before_the_shuffle(spark, folder):
     exchange_at = tree.index("Exchange")
     assert "SortAggregate" in tree[exchange_at:] or "HashAggregate" in tree[exchange_at:]
     assert re.search(r"partial_min", text)
+
+
+def test_page_bodies_stay_where_they_were_read(spark, folder):
+    runs, pages = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("fetch_runs", "person_pages"))
+    for df in (fetch.unpack_pages(spark, folder), ingest.landed_records(runs, pages)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan
+        assert not any("Filter" in line and "parseJson" in line for line in plan.splitlines())
