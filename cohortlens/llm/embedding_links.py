@@ -5,10 +5,12 @@ few random projections: vectors are sorted by projection and compared with those
 them. Then, in rounds, the neighbours of each vector are compared with one another, since
 neighbours of a neighbour are likely neighbours too.
 
-Edges at or above the threshold connect groups. A group may hold more links than short
-lists do, so its members' lists are enlarged to the whole group, tile by tile. At last the
-recall is audited against a full comparison for a sample of vectors; while it falls short,
-more projections and rounds follow.
+Edges at or above the threshold connect groups. Where such edges fill a whole list, links
+to other groups may have found no place in it, so these vectors search again among
+themselves, now for neighbours outside their groups only, until no groups are joined any
+more. Then every link lies inside a group, and groups are compared in full, tile by tile.
+At last the recall is audited against a full comparison for a sample of vectors; while it
+falls short, more projections and rounds follow.
 """
 
 from __future__ import annotations
@@ -59,16 +61,17 @@ def _project(batches: Iterator[pa.RecordBatch], seed: int, bits: int) -> Iterato
             random = np.random.default_rng([seed, number])
             places = vectors @ random.standard_normal((vectors.shape[1], bits + 1))
             code = (places[:, :bits] > 0) @ (1 << np.arange(bits, dtype=np.int64))
-            yield pa.record_batch([pa.array(np.full(len(code), number)), pa.array(code), pa.array(places[:, bits]), batch.column("id"), batch.column("vector")], names=["number", "code", "place", "id", "vector"])
+            yield pa.record_batch([pa.array(np.full(len(code), number)), pa.array(code), pa.array(places[:, bits]), batch.column("id"), batch.column("component"), batch.column("vector")], names=["number", "code", "place", "id", "component", "vector"])
 
 
 def _compare_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best neighbours in other groups among the vectors that lie side by side."""
     for batch in batches:
         for first in range(0, batch.num_rows, BESIDE):
             rows = batch.slice(first, BESIDE)
-            ids, vectors = rows.column("id").to_numpy(), unit_vectors(rows.column("vector"))
+            ids, groups, vectors = rows.column("id").to_numpy(), rows.column("component").to_numpy(), unit_vectors(rows.column("vector"))
             cosine = vectors @ vectors.T
-            cosine[ids[:, None] == ids] = -2
+            cosine[groups[:, None] == groups] = -2
             best = np.argpartition(-cosine, min(NEIGHBOURS, len(ids)) - 1, axis=1)[:, :NEIGHBOURS]
             a = np.repeat(np.arange(len(ids)), best.shape[1])
             kept = cosine[a, best.ravel()] > -2
@@ -81,15 +84,15 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         found = [_edges(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         lists = batch.column("around")
-        ids, worst = lists.flatten().field("id").to_numpy(), lists.flatten().field("worst").to_numpy()
+        ids, groups, worst = (lists.flatten().field(name).to_numpy() for name in ("id", "component", "worst"))
         if len(ids):
             vectors, offsets = unit_vectors(lists.flatten().field("vector")), lists.offsets.to_numpy() - lists.offsets[0].as_py()
             for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                own, limit = ids[start:end], worst[start:end]
+                own, group, limit = ids[start:end], groups[start:end], worst[start:end]
                 cosine = vectors[start:end] @ vectors[start:end].T
-                a, b = np.nonzero((cosine > limit[:, None]) & (own[:, None] != own))
+                a, b = np.nonzero((cosine > limit[:, None]) & (group[:, None] != group))
                 found.append(_edges(own[a], own[b], cosine[a, b]))
-        yield pa.Table.from_batches(found).combine_chunks().to_batches()[0] if len(ids) else found[0]
+        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
 
 def nearest(edges: DataFrame) -> DataFrame:
@@ -99,18 +102,56 @@ def nearest(edges: DataFrame) -> DataFrame:
     return ranked.filter(F.col("rank") <= NEIGHBOURS).drop("rank")
 
 
-def descend(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One round: join every vector's neighbours, in either direction, with one another."""
+def descend(edges: DataFrame, vectors: DataFrame, known: DataFrame) -> DataFrame:
+    """One round: join every vector's neighbours, in either direction, with one another.
+
+    ``known`` are neighbours from earlier searches. They may be of the vector's own group and
+    lead from there to the other groups near it.
+    """
     worst = edges.groupBy("a").agg(F.min("cosine").alias("worst"), F.count("*").alias("n"))
     worst = worst.select(F.col("a").alias("id"), F.when(F.col("n") >= NEIGHBOURS, F.col("worst")).otherwise(-2.0).alias("worst"))
-    known = vectors.join(worst, "id", "left").select("id", "vector", F.coalesce("worst", F.lit(-2.0)).alias("worst"))
+    limited = vectors.join(worst, "id", "left").select("id", "component", "vector", F.coalesce("worst", F.lit(-2.0)).alias("worst"))
     # A popular vector is a neighbour of many; it meets the closest of them.
     back = nearest(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
-    around = edges.select("a", "b").unionByName(back.select("a", "b")).distinct()
-    members = around.join(known.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("id"), "vector", "worst")).alias("around"))
+    around = edges.select("a", "b").unionByName(back.select("a", "b")).unionByName(known.select("a", "b")).distinct()
+    members = around.join(limited.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.collect_list(F.struct(F.col("b").alias("id"), "component", "vector", "worst")).alias("around"))
     return materialize(nearest(edges.unionByName(members.mapInArrow(_compare_neighbours, EDGES))), "neighbours")
 
 
+def search(vectors: DataFrame, known: DataFrame, seed: int) -> DataFrame:
+    """The nearest neighbours that each vector has in other groups than its own."""
+    bits = max(1, int(vectors.count() // (BESIDE // 4)).bit_length())
+    projected = vectors.mapInArrow(partial(_project, seed=seed, bits=bits), "number long, code long, place double, id long, component long, vector binary")
+    sorted_rows = projected.repartitionByRange("number", "code", "place").sortWithinPartitions("number", "code", "place")
+    edges = materialize(nearest(sorted_rows.mapInArrow(_compare_beside, EDGES)), "neighbours")
+    for _ in range(ROUNDS):
+        edges = descend(edges, vectors, known)
+    return edges
+
+
+def join_groups(vectors: DataFrame, groups: DataFrame, known: DataFrame, min_cosine: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Join ``groups`` by all links found between them; also returns the neighbours known now.
+
+    Two vectors that were compared miss each other only if closer ones fill both their lists.
+    If all of those are links, they are in the vector's own group by then, so that the next
+    search, among the vectors with such lists, leaves them out and has room for others.
+    """
+    searching = vectors
+    while True:
+        grouped = searching.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "vector")
+        edges = search(grouped, known, seed)
+        known = materialize(nearest(known.unionByName(edges)), "neighbours")
+        links = edges.filter(F.col("cosine") >= min_cosine)
+        if links.isEmpty():
+            return groups, known
+        joined = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = materialize(connected_components(links.select("a", "b").unionByName(joined)), "groups")
+        full = links.groupBy(F.col("a").alias("id")).count().filter(F.col("count") >= NEIGHBOURS)
+        searching = materialize(searching.join(full, "id", "left_semi"), "vectors")
+        if searching.isEmpty():
+            return groups, known
+
+
 def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
     for table, groups in whole_groups(batches, "component"):
         table = table.combine_chunks()
@@ -170,20 +211,17 @@ def link_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str
     vectors = materialize(distinct.mapInArrow(_to_bytes, "id long, copies long, vector binary, values array<double>"), "vectors")
     single = vectors.select("id", "copies", "vector")
 
-    bits = max(1, int(vectors.count() // (BESIDE // 4)).bit_length())
-    edges = None
+    groups = single.limit(0).select("id", F.col("id").alias("component"))
+    known = single.limit(0).select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("cosine"))
     for seed in range(ATTEMPTS):
-        projected = single.mapInArrow(partial(_project, seed=seed, bits=bits), "number long, code long, place double, id long, vector binary")
-        sorted_rows = projected.repartitionByRange("number", "code", "place").sortWithinPartitions("number", "code", "place")
-        beside = sorted_rows.mapInArrow(_compare_beside, EDGES)
-        edges = materialize(nearest(beside if edges is None else edges.unionByName(beside)), "neighbours")
-        for _ in range(ROUNDS):
-            edges = descend(edges, single)
-        groups = materialize(connected_components(edges.filter(F.col("cosine") >= min_cosine)), "groups")
+        groups, known = join_groups(single, groups, known, min_cosine, seed)
         members = deal_pairs(single.join(groups, "id"), "component")
         links = materialize(members.mapInArrow(partial(_count_links, min_cosine=min_cosine), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "link-counts")
-        if audit(single, links, min_cosine) >= MIN_RECALL:
+        recall = audit(single, links, min_cosine)
+        if recall >= MIN_RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links in a sample were found after {ATTEMPTS} searches")
 
     found = vectors.join(groups, "id", "left").join(links, "id", "left")
     found = found.select("values", F.coalesce("component", "id").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))

@@ -25,5 +25,17 @@ def test_links_against_all_pairs(spark):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
 
 
+def test_links_between_tight_groups(spark):
+    """Every vector has more neighbours in its own group than a list holds, and links to the other group."""
+    random = np.random.default_rng(3)
+    first, second = np.linalg.qr(random.standard_normal((64, 2)))[0].T
+    centres = [first, 0.97 * first + (1 - 0.97**2) ** 0.5 * second]
+    vectors = np.concatenate([c + 0.002 * random.standard_normal((20, 64)) for c in centres])
+    docs = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = embedding_links.link_vectors(docs).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+    assert [r.vec_id for r in found if r.kept] == [0]
+
+
 def test_no_vectors(spark):
     assert embedding_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
