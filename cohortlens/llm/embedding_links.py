@@ -33,7 +33,8 @@ NEIGHBOURS = 8
 PROJECTIONS = 8
 BESIDE = 256  # vectors compared with each other in a projection
 ROUNDS = 2
-AUDITED = 200
+AUDITED, MOST_AUDITED = 400, 6_400  # sampled vectors, at first and at most
+AUDITED_FEW = 50  # vectors with few links that a sample should hold
 MIN_RECALL = 0.98
 ATTEMPTS = 5
 
@@ -171,26 +172,40 @@ def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
 
 
 def _true_links(batches: Iterator[pa.RecordBatch], ids: np.ndarray, sample: np.ndarray, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    links = np.zeros(len(ids), np.int64)
+    """Links of each sampled vector: ``n`` with copies, ``near`` to different vectors."""
+    links, near = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
     for batch in batches:
-        if batch.num_rows:
-            close = sample @ unit_vectors(batch.column("vector")).T >= min_cosine
-            close &= ids[:, None] != batch.column("id").to_numpy()
-            links += close @ batch.column("copies").to_numpy()
-    yield pa.record_batch([pa.array(ids), pa.array(links)], names=["id", "n"])
+        for first in range(0, batch.num_rows, 1024):
+            rows = batch.slice(first, 1024)
+            close = sample @ unit_vectors(rows.column("vector")).T >= min_cosine
+            close &= ids[:, None] != rows.column("id").to_numpy()
+            links += close @ rows.column("copies").to_numpy()
+            near += close.sum(axis=1)
+    some = near > 0
+    yield pa.record_batch([pa.array(ids[some]), pa.array(links[some]), pa.array(near[some])], names=["id", "n", "near"])
 
 
 def audit(vectors: DataFrame, links: DataFrame, min_cosine: float) -> float:
-    """The share of links that were found, for a bounded sample compared with all vectors."""
-    every = max(1, vectors.count() // AUDITED)
-    sample = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id", "vector").limit(2 * AUDITED).toArrow().combine_chunks()
-    if not sample.num_rows:
-        return 1.0
-    ids = sample.column("id").to_numpy()
-    compare = partial(_true_links, ids=ids, sample=unit_vectors(sample.column("vector").chunk(0)), min_cosine=min_cosine)
-    true = vectors.mapInArrow(compare, "id long, n long").groupBy("id").agg(F.sum("n").alias("true"))
-    found, total = true.join(links, "id", "left").agg(F.sum(F.least("true", F.coalesce("n", F.lit(0)))), F.sum("true")).first()
-    return found / total if total else 1.0
+    """The share of its links that were found for a vector, on average over a sample.
+
+    Vectors with few links and those with many are averaged apart, and the lower figure
+    counts, so that large groups do not hide missing pairs. The sample, which is compared
+    with all vectors, grows until it holds enough vectors with few links, or to its limit.
+    """
+    total, size = vectors.count(), AUDITED
+    while True:
+        every = max(1, total // size)
+        chosen = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("id", "vector")
+        sample = chosen.limit(2 * size).toArrow().combine_chunks()
+        if not sample.num_rows:
+            return 1.0
+        compare = partial(_true_links, ids=sample.column("id").to_numpy(), sample=unit_vectors(sample.column("vector").chunk(0)), min_cosine=min_cosine)
+        true = vectors.mapInArrow(compare, "id long, n long, near long").groupBy("id").agg(F.sum("n").alias("true"), F.sum("near").alias("near"))
+        share = F.least("true", F.coalesce("n", F.lit(0))) / F.col("true")
+        found = true.join(links, "id", "left").groupBy((F.col("near") <= NEIGHBOURS).alias("few")).agg(F.avg(share).alias("share"), F.count("*").alias("n")).collect()
+        if every == 1 or size >= MOST_AUDITED or any(r.few and r.n >= AUDITED_FEW for r in found):
+            return min((r.share for r in found), default=1.0)
+        size *= 4
 
 
 def link_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", min_cosine: float = MIN_COSINE) -> DataFrame:

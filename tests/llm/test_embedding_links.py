@@ -1,6 +1,7 @@
 """Linked vectors against a full comparison; all vectors are made up for the test."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cohortlens.llm import embedding_links
 
@@ -37,5 +38,16 @@ def test_links_between_tight_groups(spark):
     assert [r.vec_id for r in found if r.kept] == [0]
 
 
+def test_a_large_group_does_not_hide_missing_pairs(spark):
+    random = np.random.default_rng(4)
+    pairs = np.repeat(random.standard_normal((30, 64)), 2, axis=0)
+    vectors = np.concatenate([random.standard_normal(64) + np.zeros((300, 1)), pairs]) + 0.01 * random.standard_normal((360, 64))
+    rows = [(i, 1, bytearray(v.tobytes())) for i, v in enumerate(vectors)]
+    docs = spark.createDataFrame(rows, "id long, copies long, vector binary")
+    links = docs.select("id", F.when(F.col("id") < 300, 299).otherwise(1).cast("long").alias("n"))
+    assert embedding_links.audit(docs, links, 0.95) == 1
+    assert embedding_links.audit(docs, links.filter("id < 330"), 0.95) == 0.5
+
+
 def test_no_vectors(spark):
     assert embedding_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
