@@ -14,14 +14,20 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_REMOVED_PERCENT = 50
 
-#: Fixed phrases of page furniture, searched in lower-cased lines.
+#: Fixed phrases of page furniture, searched in lower-cased lines of at most so many
+#: characters; longer ones are prose that happens to use such a phrase.
+BOILERPLATE_CHARS = 200
 BOILERPLATE = (
     "accept cookies|uses cookies|cookie policy|privacy policy|terms of use|terms of service|all rights reserved"
     "|enable javascript|javascript is disabled|lorem ipsum|click here|sign up for|subscribe to our|share this"
     "|follow us on|skip to content|read more|powered by"
 )
-#: Menus and breadcrumbs: items divided by bars, arrows or bullets.
-NAVIGATION = r"[|»›•·>].*[|»›•·>]|^ *(home|menu|search|login|log in|contact|about us|next|previous) *$"
+#: Lines that are a single menu item.
+NAVIGATION = r"^ *(home|menu|search|login|log in|contact|about us|next|previous) *$"
+#: Menus and breadcrumbs: short items divided by bars, arrows or bullets, and how many
+#: characters a line has per divider at most. Quotation marks and dots within words divide nothing.
+DIVIDERS, CHARS_PER_DIVIDER = "|»›•·>", 50
+NO_DIVIDERS = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹|(?<=\p{L})·(?=\p{L})"
 #: The end of a sentence, anywhere in the line: long lines may be cut within a sentence.
 SENTENCE_END = r"[.!?;:…。！？][\"'”’»)\]]*([ \t-\r]|$)"
 #: Symbols that sentences hardly use, and how many characters a line has per symbol at least.
@@ -57,7 +63,8 @@ transform(array(transform(t.words, (word, i) -> xxhash64(word, get(t.words, i +
 
 GOOD_LINE = """
 line rlike '{sentence_end}' AND {chars_per_symbol} * length(regexp_replace(line, '[^{symbols}]+', '')) <= length(line)
-AND NOT lower(line) rlike '{navigation}' AND NOT lower(line) rlike '{boilerplate}'
+AND NOT lower(line) rlike '{navigation}' AND NOT (length(line) <= {boilerplate_chars} AND lower(line) rlike '{boilerplate}')
+AND NOT (line rlike '[{dividers}].*[{dividers}]' AND length({found_dividers}) >= 2 AND length(line) <= {chars_per_divider} * length({found_dividers}))
 """
 
 
@@ -73,7 +80,9 @@ def line_report(text_column: str = "text") -> Column:
     empty. The struct is built in one expression, so the text is split once.
     """
     text = f"coalesce(`{text_column}`, '')"
+    found_dividers = f"regexp_replace(regexp_replace(line, '{_quoted(NO_DIVIDERS)}', ''), '[^{DIVIDERS}]+', '')"
     good = GOOD_LINE.format(
+        boilerplate_chars=BOILERPLATE_CHARS, dividers=DIVIDERS, chars_per_divider=CHARS_PER_DIVIDER, found_dividers=found_dividers,
         sentence_end=_quoted(SENTENCE_END), chars_per_symbol=CHARS_PER_SYMBOL, symbols=SYMBOLS, navigation=_quoted(NAVIGATION), boilerplate=BOILERPLATE
     )
     return F.expr(JUDGED.format(text=text, symbols=SYMBOLS, repeat_words=REPEAT_WORDS, good_line=good))

@@ -72,6 +72,14 @@ def test_line_quality_counts_and_verdict(spark):
     assert judged[n + 2].kept and judged[n + 2].clean_text == clean
 
 
+def test_prose_with_quotations_and_phrases_is_no_page_furniture(spark):
+    prose = "The engine was powered by steam, and those who want to read more about it will find letters in the town's archive. " * 2
+    good = ["« Oui », dit-elle, « demain ».", "»Ja«, sagte sie, »morgen«.", "La col·lecció és una il·lusió.", prose.strip()]
+    bad = ["Home » Shoes » Boots.", "News | Sport | Weather.", "Powered by a website builder.", "Start · Help · Contact us."]
+    judged = line_quality.clean_lines(frame(spark, ["\n".join([*good, *bad])])).first().quality
+    assert judged.clean_text.split("\n") == good
+
+
 def test_simhash_groups_against_all_pairs(spark):
     texts = odd_texts()
     found = {r.doc_id: r for r in simhash.simhash_groups(frame(spark, texts)).collect()}
