@@ -6,18 +6,21 @@ goes to the language that contains most of its n-grams, after taking off the sha
 the filter's false positives alone would give.
 
 A language contains the n-grams that make up at least ``MIN_SHARE`` of its text, counted
-over all training documents. There are at most ``1 / MIN_SHARE`` of these per language, so
-the model stays small however large the corpus is.
+over all training documents. Where these cover little of the text, as in scripts with many
+characters, the next most frequent ones follow until ``COVERAGE`` of it is reached or there
+are ``MAX_NGRAMS``, so the model stays small however large the corpus is. What share of a
+language's text its n-grams cover is kept, since no text can be expected to score higher.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -26,6 +29,8 @@ from cohortlens.sources.tables import materialize
 
 NGRAM = 3
 MIN_SHARE = 1e-4
+COVERAGE = 0.75
+MAX_NGRAMS = 100_000
 SLOTS_PER_NGRAM = 12
 HASHES = 3
 UNDETERMINED = "und"
@@ -67,9 +72,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LanguageFilter:
     """A bit-sliced Bloom filter from n-grams to the languages that contain them."""
 
-    def __init__(self, languages: list[str], grams: list[np.ndarray]):
-        """``languages`` come with the most common first; ties go to the earlier one."""
+    def __init__(self, languages: list[str], grams: list[np.ndarray], covered: list[float] | None = None):
+        """``languages`` come with the most common first; ties go to the earlier one.
+
+        ``covered`` is the share of each language's text that its n-grams make up.
+        """
         self.languages = languages
+        self.covered = covered or [1.0] * len(languages)
         slots = SLOTS_PER_NGRAM * max([64, *map(len, grams)])
         self.bits = np.uint64(64 - int(slots - 1).bit_length())
         self.words = [np.zeros(1 << (64 - int(self.bits)), np.uint64) for _ in range(-(-len(languages) // 64))]
@@ -79,6 +88,10 @@ class LanguageFilter:
         filled = [(self.words[i // 64] >> np.uint64(i % 64) & np.uint64(1)).mean() for i in range(len(languages))]
         self.false_positive = np.array(filled) ** HASHES
 
+    def least_scores(self, share: float) -> dict[str, float]:
+        """``share`` per language, lowered where n-grams cover less than ``COVERAGE`` of its text."""
+        return {name: share * min(1.0, covered / COVERAGE) for name, covered in zip(self.languages, self.covered)}
+
     def slots(self, grams: np.ndarray) -> list[np.ndarray]:
         mixed = grams ^ grams >> np.uint64(29)
         return [mixed * m >> self.bits for m in MULTIPLIERS]
@@ -101,11 +114,30 @@ def train(docs: DataFrame, lang_column: str = "lang", text_column: str = "text",
     rows = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).cast("binary").alias("text")).dropna()
     counts = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "language-ngrams")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(totals, "lang").filter(F.col("n") >= min_share * F.col("total"))
-    table = common.groupBy("lang").agg(F.first("total").alias("total"), F.collect_list("gram").alias("grams")).collect()
+    levels = counts.groupBy("lang", F.floor(16 * F.log2("n")).alias("level"))
+    levels = levels.agg(F.min("n").alias("least"), F.sum("n").alias("n"), F.count("*").alias("grams")).orderBy("lang", F.desc("level")).collect()
+    limits = [(lang, *_least_count(list(own), min_share)) for lang, own in groupby(levels, key=lambda r: r.lang)]
+    limits = docs.sparkSession.createDataFrame(limits, "lang string, total long, least double")
+    common = counts.join(F.broadcast(limits), "lang").filter(F.col("n") >= F.col("least"))
+    table = common.groupBy("lang").agg(F.first("total").alias("total"), F.sum("n").alias("n"), F.collect_list("gram").alias("grams")).collect()
     table.sort(key=lambda r: (-r.total, r.lang))
-    return LanguageFilter([r.lang for r in table], [np.array(sorted(r.grams), np.int64) for r in table])
+    return LanguageFilter([r.lang for r in table], [np.array(sorted(r.grams), np.int64) for r in table], [r.n / r.total for r in table])
+
+
+def _least_count(levels: list[Row], min_share: float) -> tuple[int, float]:
+    """How many n-grams a language's text has, and how often one must occur to be kept.
+
+    ``levels`` are groups of n-grams that are about equally frequent, the most frequent first.
+    """
+    total = sum(r.n for r in levels)
+    least, covered, grams = min_share * total, 0, 0
+    for level in levels:
+        grams += level.grams
+        if covered >= COVERAGE * total or grams > MAX_NGRAMS:
+            break
+        covered += level.n
+        least = min(least, float(level.least))
+    return total, least
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageFilter, schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,8 @@ from cohortlens.llm.word_ids import default_tokenizer, tokenizer_definition
 from cohortlens.sources.tables import materialize, read_table
 
 TOKENIZER = "word_bpe_49k.json"
-#: A text is in a language if the language contains at least this share of its n-grams.
+#: A text is in a language if the language contains at least this share of its n-grams, or
+#: less where the n-grams known of the language cover little of any text.
 MIN_LANGUAGE_SCORE = 0.5
 
 
@@ -31,7 +32,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents in no known language, and set ``lang`` to the language found."""
     model = language_id.train(docs)
     found = language_id.identify(docs, model, key=F.struct("*").alias("row"))
-    known = found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    least = F.lit(MIN_LANGUAGE_SCORE)
+    for name, score in model.least_scores(MIN_LANGUAGE_SCORE).items():
+        if score < MIN_LANGUAGE_SCORE:
+            least = F.when(F.col("lang_pred") == name, score).otherwise(least)
+    known = found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= least))
     return known.select("row.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortlens.llm import class_lm, language_id, line_quality, simhash, suffix_dedup
 from cohortlens.llm.components import connected_components
 
@@ -42,6 +43,14 @@ def test_language_identification(spark):
     assert {r.lang_pred for r in language_id.identify(docs, untrained).collect()} == {"und"}
 
 
+def test_languages_with_many_characters_are_kept(spark):
+    """Few trigrams are frequent in such a script; the texts are made up for the test."""
+    pick = random.Random(2)
+    words = ["".join(chr(0xAC00 + pick.randrange(2000)) for _ in range(3)) for _ in range(15_000)]
+    docs = frame(spark, [" ".join(pick.choices(words, k=100)) for _ in range(300)], ["ko"] * 300)
+    assert corpus_pipeline.keep_languages(spark, docs, "").count() == 300
+
+
 def test_filter_returns_every_language_of_an_ngram():
     grams = [np.arange(i, 4000 + i, dtype=np.int64) for i in range(70)]  # more languages than bits in a word
     found = language_id.LanguageFilter([str(i) for i in range(70)], grams)
@@ -192,8 +201,6 @@ def test_exchange_finds_alternating_classes():
 
 
 def test_pipeline_on_odd_documents(spark, data_root):
-    import corpus_pipeline
-
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for empty in (True, False):
         rows = docs.limit(0) if empty else docs.filter(F.length("text") < 2000)
