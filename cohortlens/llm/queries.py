@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, class_lm, embedding_links, language_id, line_quality, packing, simhash, suffix_dedup, token_files, warc
+from cohortlens.llm import byte_bpe, class_lm, embedding_links, language_id, line_quality, packing, simhash, suffix_dedup, token_files, warc, whitening
 from cohortlens.llm.word_ids import default_tokenizer, tokenizer_definition
 from cohortlens.sources.tables import new_location, read_table
 
@@ -96,3 +96,12 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links, groups and survivors among all vectors with a cosine of 0.95 or more."""
     return embedding_links.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 leading components of every embedding, whitened, one row each.
+
+    ``deviation`` is null where it exceeds a bigint, from some 100 million distinct vectors on.
+    """
+    white = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
