@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, class_lm, embedding_links, language_id, line_quality, packing, simhash, suffix_dedup, token_files, warc, whitening
+from cohortlens.llm import byte_bpe, class_lm, embedding_links, language_id, line_quality, packing, simhash, suffix_dedup, token_files, url_filter, warc, whitening
 from cohortlens.llm.word_ids import default_tokenizer, tokenizer_definition
 from cohortlens.sources.tables import new_location, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +106,8 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """
     white = whitening.whiten(read_table(spark, folder, "embeddings"))
     return white.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by rules for sites and the reputation of hosts."""
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES)
