@@ -79,8 +79,14 @@ class WordIds:
         for cache in (self.known, self.runs):
             if len(cache) > CACHED_WORDS:
                 cache.clear()
-        self.learn(list({word for words in split for word in words} - self.known.keys()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = []
+        for words in split:
+            try:
+                encoded.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
+                self.learn(list(set(words) - self.known.keys()))
+                encoded.append(b"".join(map(self.known.__getitem__, words)))
+        return encoded
 
 
 @lru_cache(maxsize=2)
