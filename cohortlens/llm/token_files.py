@@ -5,9 +5,10 @@ all files share, then an index and a trailer::
 
     frame ... frame | ids, frame offsets, token counts (int64 each) | trailer
 
-The trailer (``TRAILER``) gives the number of documents, where the index starts, and the
-first 16 bytes of the dictionary's SHA-256, so that a reader never decodes with another
-dictionary. Short documents compress well through the dictionary and can be read alone.
+The trailer (``TRAILER``) gives the number of documents, how many of them, at the start,
+have a null id, where the index starts, and the first 16 bytes of the dictionary's SHA-256,
+so that a reader never decodes with another dictionary. Short documents compress well
+through the dictionary and can be read alone.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from cohortlens.llm.blocks import row_blocks
 from cohortlens.llm.files import NewFile, commit_manifest, one_task_per_file, open_input, read_manifest
 from cohortlens.llm.word_ids import word_ids
 
-TRAILER = struct.Struct("<qq16s")
+TRAILER = "<qqq16s"
 FILE_BYTES = 64 << 20
 #: The dictionary is trained on about so many documents of at most so many bytes.
 SAMPLED_DOCUMENTS, SAMPLED_BYTES, DICTIONARY_BYTES = 2_000, 8_192, 64 << 10
@@ -59,14 +60,16 @@ class _TokenFile:
         self.out = NewFile(folder, f"tokens-{part:06d}-{number:04d}.bin")
         self.part, self.number, self.digest = part, number, hashlib.sha256(dictionary).digest()[:16]
         self.index: list[tuple[int, int, int]] = []
+        self.nulls = 0
 
-    def add(self, doc: int, frame: bytes, tokens: int) -> None:
-        self.index.append((doc, self.out.write(frame), tokens))
+    def add(self, doc: int | None, frame: bytes, tokens: int) -> None:
+        self.nulls += doc is None
+        self.index.append((doc or 0, self.out.write(frame), tokens))
 
     def close(self) -> dict:
         columns = np.array(self.index, "<i8").T
         at = self.out.write(columns.tobytes())
-        self.out.write(TRAILER.pack(len(self.index), at, self.digest))
+        self.out.write(struct.pack(TRAILER, len(self.index), self.nulls, at, self.digest))
         self.out.commit()
         return {"file": self.out.name, "part": self.part, "number": self.number, "documents": len(self.index), "tokens": int(columns[2].sum())}
 
@@ -90,22 +93,20 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_column:
     """Write the token ids of all documents to ``folder`` in ascending order of their ids.
 
     Returns the manifest, a row per file. ``id_column`` must be an integer. A null or
-    empty text is stored as its end id; rows with a null id are refused, since the order
-    would not place them; repeated ids are all stored. ``folder`` must be new.
+    empty text is stored as its end id. Rows with a null id come first, and repeated ids are
+    all stored. ``folder`` must be new.
     """
     end = np.array([end_id], "<u4").tobytes()
     key = F.col(id_column).cast("long")
-    rows = docs.select(
-        F.when(key.isNull(), F.raise_error(F.lit(f"{id_column} is null"))).otherwise(key).alias("id"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
-    )
+    rows = docs.select(key.alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     dictionary = train_dictionary(_sample(rows, definition, end))
     shared = NewFile(folder, DICTIONARY_NAME)
     shared.write(dictionary)
     shared.commit()
     write = partial(_write, folder=folder, definition=definition, end=end, dictionary=dictionary, file_bytes=file_bytes)
     schema = "file string, part long, number long, documents long, tokens long"
-    return commit_manifest(rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, schema), folder)
+    # The text's hash spreads an id with many rows, such as null, over several tasks.
+    return commit_manifest(rows.repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id").mapInArrow(write, schema), folder)
 
 
 class TokenReader:
@@ -115,8 +116,8 @@ class TokenReader:
         with open_input(folder, DICTIONARY_NAME) as file:
             dictionary = file.read()
         self.file = open_input(folder, name)
-        size = self.file.size()
-        count, self.end, digest = TRAILER.unpack(self.file.read_at(TRAILER.size, size - TRAILER.size))
+        length = struct.calcsize(TRAILER)
+        count, self.nulls, self.end, digest = struct.unpack(TRAILER, self.file.read_at(length, self.file.size() - length))
         if digest != hashlib.sha256(dictionary).digest()[:16]:
             raise ValueError(f"{name} was written with another dictionary")
         self.ids, self.offsets, self.tokens = np.frombuffer(self.file.read_at(24 * count, self.end), "<i8").reshape(3, count)
@@ -130,7 +131,7 @@ class TokenReader:
 
     def find(self, doc: int) -> list[bytes]:
         """The serialized ids of every document with this id."""
-        first, last = np.searchsorted(self.ids, [doc, doc + 1])
+        first, last = self.nulls + np.searchsorted(self.ids[self.nulls :], [doc, doc + 1])
         return [self.read(i) for i in range(first, last)]
 
 
@@ -142,7 +143,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
             for first in range(0, len(starts), 256):
                 rows = slice(first, first + 256)
                 ids = [reader.read(i) for i in range(*rows.indices(len(starts)))]
-                yield pa.record_batch([pa.array(reader.ids[rows]), pa.array(starts[rows]), pa.array(reader.tokens[rows]), pa.array(ids, pa.binary())], names=["id", "start", "n_tokens", "ids"])
+                yield pa.record_batch([pa.array(reader.ids[rows], mask=np.arange(*rows.indices(len(starts))) < reader.nulls), pa.array(starts[rows]), pa.array(reader.tokens[rows]), pa.array(ids, pa.binary())], names=["id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

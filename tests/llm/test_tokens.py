@@ -140,13 +140,42 @@ def test_token_files_round_trip(spark, odd_docs, file_bytes):
     assert not [f for f in os.listdir(folder.removeprefix("file://")) if f.endswith(".tmp")]
 
 
-def test_token_files_of_an_empty_table_and_of_null_ids(spark, odd_docs):
+def test_token_files_of_an_empty_table(spark, odd_docs):
     definition = tokenizer_definition(default_tokenizer("word_bpe_49k.json"))
     folder = new_location(spark, "token-files-test")
     token_files.write_token_files(odd_docs.limit(0), folder, definition)
     assert token_files.read_token_files(spark, folder).count() == 0
-    with pytest.raises(Exception, match="doc_id is null"):
-        token_files.write_token_files(odd_docs.withColumn("doc_id", F.lit(None).cast("long")), new_location(spark, "token-files-test"), definition)
+
+
+def test_token_files_keep_null_ids_first(spark):
+    definition = tokenizer_definition(default_tokenizer("word_bpe_49k.json"))
+    rows = [(i if i % 3 else None, f"text {i}") for i in range(-30, 30)] + [(5, "again")]
+    folder = new_location(spark, "token-files-test")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), folder, definition, file_bytes=200)
+    found = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [r.id for r in found] == sorted((i for i, _ in rows), key=lambda i: (i is not None, i))
+    texts = {None if i is None else i: {library_ids("word_bpe_49k.json", t)[-1] for j, t in rows if i == j} for i, _ in rows}
+    assert all(unpacked(r.ids)[-2] in texts[r.id] for r in found)
+    manifest = token_files.read_manifest(spark, folder).collect()
+    assert sum(len(token_files.TokenReader(folder, m.file).find(5)) for m in manifest) == 2
+
+
+def test_token_files_after_code_was_shipped(spark, odd_docs):
+    """Once functions travel by value, the module must hold nothing that cannot be pickled."""
+    import cohortlens
+    from pyspark import cloudpickle
+
+    definition = tokenizer_definition(default_tokenizer("word_bpe_49k.json"))
+    shipped = cohortlens.__name__ in cloudpickle.list_registry_pickle_by_value()
+    if not shipped:
+        cloudpickle.register_pickle_by_value(cohortlens)
+    try:
+        folder = new_location(spark, "token-files-test")
+        token_files.write_token_files(odd_docs, folder, definition)
+        assert token_files.read_token_files(spark, folder).count() == len(ODD_TEXTS)
+    finally:
+        if not shipped:
+            cloudpickle.unregister_pickle_by_value(cohortlens)
 
 
 def test_vocabulary_files_have_no_length_limits():
