@@ -29,7 +29,12 @@ NAVIGATION = r"^ *(home|menu|search|login|log in|contact|about us|next|previous)
 DIVIDERS, CHARS_PER_DIVIDER = "|»›•·>", 50
 NO_DIVIDERS = r"«[^«»]*»|»[^«»]*«|‹[^‹›]*›|›[^‹›]*‹|(?<=\p{L})·(?=\p{L})"
 #: The end of a sentence, anywhere in the line: long lines may be cut within a sentence.
-SENTENCE_END = r"[.!?;:…。！？][\"'”’»)\]]*([ \t-\r]|$)"
+#: Marks of scripts other than Latin need no space after them. Thai and Lao have none, so
+#: a run of their letters counts.
+SENTENCE_END = (
+    r"[.!?;:…][\"'”’»)\]]*([ \t-\r]|$)"
+    r"|[。！？｡।॥؟۔։።។။།]|\p{IsThai}{20}|\p{IsLao}{20}"
+)
 #: Symbols that sentences hardly use, and how many characters a line has per symbol at least.
 SYMBOLS, CHARS_PER_SYMBOL = "#*$%&|<>", 20
 
