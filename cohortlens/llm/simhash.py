@@ -149,6 +149,17 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     return deal_pairs(keyed, "key").mapInArrow(partial(_compare, max_bits=max_bits), "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fingerprint`` and ``group`` of every distinct fingerprint in ``prints``.
+
+    Fingerprints have the same group if links of at most ``max_bits`` differing bits lead
+    from one to the other.
+    """
+    distinct = materialize(prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct(), "distinct-fingerprints")
+    groups = connected_components(similar_fingerprints(distinct, max_bits))
+    return distinct.join(groups, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("group"))
+
+
 def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Fingerprint and group of every document.
 

@@ -200,6 +200,30 @@ def test_exchange_finds_alternating_classes():
     assert len(set(kinds[1:4])) == len(set(kinds[4:])) == 1 and kinds[1] != kinds[4]
 
 
+def test_sentences_of_other_scripts_are_kept(spark):
+    """Plain made-up prose without Latin punctuation passes the rules for lines."""
+    sentences = ["यह एक साधारण वाक्य है।", "هل هذا سؤال بسيط؟", "นี่คือประโยคธรรมดาที่ไม่มีเครื่องหมายวรรคตอน", "「これは普通の文です。」と彼女は言った。次の文も続く"]
+    texts = ["\n".join(f"{i} {s}" for i in range(60)) for s in sentences]
+    judged = line_quality.clean_lines(frame(spark, texts)).collect()
+    assert [r.quality.clean_text for r in judged] == [r.text for r in judged]
+
+
+def test_pipeline_keeps_documents_without_languages(spark):
+    docs = spark.createDataFrame([(i, f"Text number {i}.", None) for i in range(20)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_languages(spark, docs, "").count() == 20
+
+
+def test_pipeline_tells_near_duplicates_apart_by_text(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(300)) for w in ("red", "blue", "green"))
+    rows = [
+        (1, first, 0), (2, first, 1), (2, second, 2), (None, first + " end", 3), (None, third, 4), (None, third + " end", 5),
+        (7, second, 6), (9, None, 7), (8, "", 8), (2, second, 9),
+    ]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(3), "").collect()
+    found = sorted((r.doc_id or 0, (r.text or "")[:3]) for r in kept)
+    assert found == [(0, "gre"), (1, "red"), (2, "blu"), (8, "")]
+
+
 def test_pipeline_on_odd_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     for empty in (True, False):
