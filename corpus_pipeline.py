@@ -29,8 +29,13 @@ def clean_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language, and set ``lang`` to the language found."""
+    """Drop documents in no known language, and set ``lang`` to the language found.
+
+    Where no document names its language there is nothing to learn from, so all stay as they are.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     found = language_id.identify(docs, model, key=F.struct("*").alias("row"))
     least = F.lit(MIN_LANGUAGE_SCORE)
     for name, score in model.least_scores(MIN_LANGUAGE_SCORE).items():
@@ -41,10 +46,19 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.simhash_groups(docs)
-    others = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Documents are told apart by id and text, so different texts under one id, and those
+    without an id, are judged each by itself. An id comes before none.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    named = docs.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("row"), "text")
+    prints = materialize(simhash.fingerprints(named, "row"), "fingerprints")
+    grouped = prints.join(simhash.fingerprint_groups(prints), "fingerprint")
+    first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row.text_hash")).alias("kept")
+    kept = grouped.groupBy("group").agg(first).select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_hash").alias("_hash"))
+    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
