@@ -25,6 +25,7 @@ STAGING_MIN_AGE = 18
 STAGING_MAX_AGE = 80
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 BIRTHDAY_FORMAT = "yyyy-MM-dd"
+BIRTHDAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,8 +42,12 @@ def as_of_date(as_of: dt.date | str | None) -> Column:
 
 
 def birth_date(birthday: Column | str) -> Column:
-    """Parse ``yyyy-MM-dd`` text strictly; malformed text gives NULL (see ``bad_birthday``)."""
-    return F.try_to_date(_col(birthday), BIRTHDAY_FORMAT)
+    """Parse ``yyyy-MM-dd`` text strictly; malformed text gives NULL (see ``bad_birthday``).
+
+    The pattern keeps out signs, which the date format would accept before the year.
+    """
+    text = _col(birthday)
+    return F.when(text.rlike(BIRTHDAY_PATTERN), F.try_to_date(text, BIRTHDAY_FORMAT))
 
 
 def bad_birthday(birthday: Column | str) -> Column:

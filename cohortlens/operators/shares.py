@@ -24,13 +24,16 @@ def provider_share(
     users_col: str = "gmail_users",
     total_col: str = "total_users",
     pct_col: str = "gmail_percentage",
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: provider users, all users and the half-up percentage, in one aggregation.
 
-    With no ``group_by`` the result is exactly one row, even over no input.
+    With no ``group_by`` the result is exactly one row, even over no input. ``weight``
+    names a column with the number of people that a row of ``staging`` stands for.
     """
+    people = F.col(weight) if weight else F.lit(1)
     agg = staging.groupBy(*group_by).agg(
-        F.count_if(uses_provider(provider)).cast("long").alias(users_col),
-        F.count(F.lit(1)).cast("long").alias(total_col),
+        F.coalesce(F.sum(F.when(uses_provider(provider), people)), F.lit(0)).cast("long").alias(users_col),
+        F.coalesce(F.sum(people), F.lit(0)).cast("long").alias(total_col),
     )
     return agg.withColumn(pct_col, half_up_percent(F.col(users_col), F.col(total_col)))

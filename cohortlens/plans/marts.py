@@ -24,20 +24,24 @@ TOP_N = 3
 # DataFrame forms over staging rows.
 
 
-def share_in_country(staging: DataFrame, country: str = DEFAULT_COUNTRY, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+def share_in_country(
+    staging: DataFrame, country: str = DEFAULT_COUNTRY, provider: str = DEFAULT_PROVIDER, weight: str | None = None
+) -> DataFrame:
     """Exactly one row for ``country``: provider users, all users, percentage (NULL
     when nobody lives there). One filtered scan, one global aggregate."""
     in_country = staging.filter(F.col("country") == F.lit(country))
-    return provider_share(in_country, [], provider).select(
+    return provider_share(in_country, [], provider, weight=weight).select(
         F.lit(country).alias("country"), "gmail_users", "total_users", "gmail_percentage"
     )
 
 
-def share_in_band(staging: DataFrame, band: str = SENIOR_BAND, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+def share_in_band(
+    staging: DataFrame, band: str = SENIOR_BAND, provider: str = DEFAULT_PROVIDER, weight: str | None = None
+) -> DataFrame:
     """Zero or one row for the staging ``band``."""
     in_band = staging.filter(F.col("age_group") == F.lit(band))
     return provider_share(
-        in_band, ["age_group"], provider, total_col="total_seniors"
+        in_band, ["age_group"], provider, total_col="total_seniors", weight=weight
     ).select("age_group", "total_seniors", "gmail_users", "gmail_percentage")
 
 

@@ -72,11 +72,13 @@ def anonymize_by_composite_key(spark: SparkSession, folder: str, as_of: dt.date
     return anonymize_records(raw.withColumn("id", F.xxhash64(*parts)), as_of, keys=["id", "email", "birthday"])
 
 
-def masked_rows(survivors: DataFrame, compat: bool = False) -> DataFrame:
-    """The stored table's columns from one surviving record per id (``MASKED_VALUES``)."""
+def masked_rows(survivors: DataFrame, compat: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The stored table's columns from one surviving record per id (``MASKED_VALUES``),
+    after the columns named in ``carry``."""
     age = P.fail_on_bad_birthday("age", "_bad_birthday")
     band = P.shifted_band(F.col("age")) if compat else P.decade_band(F.col("age"))
     return survivors.withColumn("age", age).select(
+        *carry,
         F.col("id").cast("long").alias("id"),
         F.col("age"),
         band.alias("age_group"),

@@ -42,6 +42,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same in every session."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs: ``spark.checkpoint.dir``.
 
