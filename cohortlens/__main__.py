@@ -3,6 +3,7 @@
     python -m cohortlens list
     python -m cohortlens run top_countries /data/person-tables [--out /data/out/top] [--rows 20]
     python -m cohortlens run append_new_persons /data/person-tables --param table=/data/persons
+    python -m cohortlens run run_live /data/person-tables --param url=https://... --param workspace=/data/live
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet.
 The session comes from ``spark-submit`` settings when present, else a local one.
@@ -19,7 +20,12 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 #: Jobs that return data checks, with the rows that show a failed one; the command then fails.
-CHECKING_JOBS = {"model_persons": "NOT passed", "fetch_and_report": "metric = 'check_failures' AND value > 0"}
+FAILED_CHECKS = "metric = 'check_failures' AND value > 0"
+CHECKING_JOBS = {
+    "model_persons": "NOT passed",
+    "fetch_and_report": FAILED_CHECKS,
+    "run_live": f"{FAILED_CHECKS} OR metric = 'records_landed' AND value = 0",
+}
 
 
 def typed(job: Callable, name: str, text: str) -> object:

@@ -10,7 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import audits, fetch, history, ingest, marts, persons, quality, release, reports, runs
+from cohortlens.plans import (
+    audits, cohorts, drift, fetch, history, identity, ingest, marts, persons, publish, quality, release, reports, runs, sharing,
+)
 from cohortlens.streaming import pages as stream_pages
 from cohortlens.streaming import persons as stream_persons
 
@@ -37,7 +39,9 @@ JOBS: dict[str, Job] = {
         fetch.run_fetch_report, fetch.retry_stats, fetch.response_latency, fetch.pages_to_refetch,
         ingest.land_raw_records, ingest.ingest_persons, ingest.combine_pulls, ingest.refresh_persons,
         ingest.cluster_persons, ingest.find_key_conflicts, ingest.append_persons, ingest.append_new_persons,
-        history.person_history, reports.load_valid_persons, release.release_persons, runs.fetch_and_report, runs.refetch_and_merge,
+        history.person_history, reports.load_valid_persons, release.release_persons, runs.fetch_and_report, runs.refetch_and_merge, runs.run_live,
+        identity.unify_persons, cohorts.cohort_history, cohorts.update_marts, publish.publish_marts,
+        drift.run_drift, drift.profile_across_runs, sharing.private_counts, sharing.identifying_columns,
         reports.model_persons, reports.report_persons, reports.persons_from_landing_report, reports.run_all,
         stream_pages.stream_unpack_pages, stream_pages.stream_fetch_monitor,
         stream_persons.stream_load_persons, stream_persons.stream_gmail_by_country,

@@ -37,10 +37,13 @@ def _sorted_names(flags: dict[str, Column]) -> Column:
 def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids delivered more than once: records, distinct payloads and distinct runs.
 
+    Ids are counted first, so that payloads are compared only for those delivered again.
     The distinct counts are planned as a two-phase aggregation whose partial step
     runs before the shuffle on id, so a hot id does not land whole in one task.
     """
     raw = _raw(spark, folder)
+    again = raw.groupBy("id").count().filter("count > 1").select(F.col("id").alias("_id"))
+    raw = raw.join(again, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
     payload = F.struct(*[c for c in raw.columns if c not in DELIVERY_COLUMNS])
     return (
         raw.groupBy("id")
@@ -49,7 +52,6 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
             F.count_distinct(payload).cast("long").alias("versions"),
             F.count_distinct("run_id").cast("long").alias("runs"),
         )
-        .filter(F.col("records") > 1)
     )
 
 
@@ -213,11 +215,8 @@ def country_code_mismatches(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("records"))
     )
     order = Window.partitionBy("country").orderBy(F.col("records").desc(), F.col("country_code").asc())
-    usual = pairs.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).select(
-        "country", F.col("country_code").alias("usual_code")
-    )
     return (
-        pairs.join(usual, on="country")
+        pairs.withColumn("usual_code", F.first("country_code").over(order))
         .filter(F.col("country_code") != F.col("usual_code"))
         .select("country", "country_code", "usual_code", "records")
     )

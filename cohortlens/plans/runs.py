@@ -8,6 +8,7 @@ attempts captured in the folder answer the requests.
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions import pages as G
 from cohortlens.functions import persons as P
 from cohortlens.plans.fetch import ATTEMPT_OUTCOMES_CTE, PLAN_BATCHES_SQL, UNPACKED_RECORDS_CTE
-from cohortlens.plans.ingest import ingest, run_cuts, trimmed_records
+from cohortlens.plans.ingest import NothingFetched, ingest, read_landing, run_cuts, trimmed_records, write_landing
 from cohortlens.plans.persons import anonymize_ctes, anonymize_records, stored_persons
+from cohortlens.plans.publish import publish
 from cohortlens.plans.reports import model, report_of
-from cohortlens.schemas import LANDED_RECORD, PERSON_COLUMNS
+from cohortlens.schemas import PERSON_COLUMNS
 from cohortlens.sources import batches as B
 from cohortlens.sources import pages as S
+from cohortlens.sources.http import fetch_pages, urllib_transport
 from cohortlens.sources.tables import materialize, new_location, read_stored, read_table, replace_table
 
 Fetch = Callable[[DataFrame], DataFrame]
@@ -64,18 +67,27 @@ def fetch_and_report(
     once, so nothing is requested twice. Raises ``NothingFetched`` before the landing or
     the table changes when no record came.
     """
-    ws = workspace or new_location(spark, "fetch-run")
-    runs = read_table(spark, folder, "fetch_runs")
-    plan = B.plan_pages(runs)
+    plan = B.plan_pages(read_table(spark, folder, "fetch_runs"))
     attempts = materialize(fetch(plan) if fetch else captured_answers(plan, read_table(spark, folder, "person_pages")), "attempts")
-    result = ingest(spark, runs, attempts, f"{ws}/landing", f"{ws}/persons", f"{ws}/rejected", as_of)
-    checks = model(spark, result.persons)
+    return load_and_report(spark, folder, attempts, workspace or new_location(spark, "fetch-run"), as_of)
+
+
+def page_numbers(attempts: DataFrame, **more: int) -> DataFrame:
+    """Requests made, pages fetched and failed, and the numbers in ``more``, one row each."""
     pages = S.page_summary(attempts).agg(
-        F.sum("attempts").alias("requests"), F.count_if("ok").alias("pages_fetched"), F.count_if(~F.col("ok")).alias("pages_failed")
+        F.count_if("ok").alias("pages_fetched"), F.count_if(~F.col("ok")).alias("pages_failed"), F.coalesce(F.sum("attempts"), F.lit(0)).alias("requests")
     )
-    counts = pages.withColumns({"records_landed": F.lit(result.fetched), "persons_stored": F.lit(result.loaded)})
+    counts = pages.select("requests", "pages_fetched", "pages_failed", *[F.lit(n).alias(name) for name, n in more.items()])
     rows = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in counts.columns])
-    numbers = counts.select(F.inline(rows)).select("metric", F.lit(None).cast("string").alias("subject"), "value")
+    return counts.select(F.inline(rows)).select("metric", F.lit(None).cast("string").alias("subject"), "value")
+
+
+def load_and_report(spark: SparkSession, folder: str, attempts: DataFrame, ws: str, as_of: dt.date | str | None) -> DataFrame:
+    """Land and load the fetched ``attempts`` in ``ws``, check the new table and report on it."""
+    runs = read_table(spark, folder, "fetch_runs")
+    result = ingest(spark, runs, attempts, f"{ws}/landing", f"{ws}/persons", f"{ws}/rejected", as_of)
+    checks = model(spark, result.persons)
+    numbers = page_numbers(attempts, records_landed=result.fetched, persons_stored=result.loaded)
     failures = checks.select(
         F.lit("check_failures").alias("metric"), F.col("check_name").alias("subject"), F.col("failures").cast("double").alias("value")
     )
@@ -86,6 +98,37 @@ def fetch_and_report(
     return spark.read.parquet(f"{ws}/report")
 
 
+def run_live(
+    spark: SparkSession,
+    folder: str,
+    workspace: str | None = None,
+    url: str = "",
+    transport: str = "",
+    as_of: dt.date | str | None = None,
+) -> DataFrame:
+    """Request the pages of ``<folder>/fetch_runs`` from the live service, land and load the
+    records, publish staging and marts, check them, and report when the checks pass.
+
+    ``url`` is the service's address (by default from the session's settings). ``transport``
+    names another function to make requests with, as ``module:function``. Ages are those of
+    the day of the run unless ``as_of`` is given. Returns the numbers of
+    ``fetch_and_report``; if no record came, only those of the pages, and nothing else is
+    changed.
+    """
+    module, _, name = transport.partition(":")
+    send = getattr(importlib.import_module(module), name) if transport else urllib_transport
+    ws = workspace or new_location(spark, "live-run")
+    plan = B.plan_pages(read_table(spark, folder, "fetch_runs"))
+    # Written once, so that no later step requests a page again.
+    attempts = materialize(fetch_pages(plan, transport=send, url=url or None), "attempts")
+    try:
+        report = load_and_report(spark, folder, attempts, ws, as_of)
+    except NothingFetched:
+        return page_numbers(attempts, records_landed=0)
+    publish(spark, f"{ws}/persons")
+    return report
+
+
 def refetch_and_merge(
     spark: SparkSession,
     folder: str,
@@ -116,9 +159,8 @@ def refetch_and_merge(
     # A page answered well before was not requested again, so each good page is in one capture.
     cuts = run_cuts(before.unionByName(after).join(completed, on="run_id", how="left_semi"), runs)
     records = trimmed_records(pages, before, cuts).unionByName(trimmed_records(new, after, cuts))
-    writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-    writer.parquet(f"{ws}/landing")
-    landed = spark.read.schema(LANDED_RECORD).parquet(f"{ws}/landing").join(completed, on="run_id", how="left_semi")
+    write_landing(records, f"{ws}/landing", others="dynamic")
+    landed = read_landing(spark, f"{ws}/landing").join(completed, on="run_id", how="left_semi")
 
     loaded = materialize(anonymize_records(landed, as_of), "persons")
     stored, ids = stored_persons(spark, folder), loaded.select(F.col("id").alias("_id"))

@@ -99,3 +99,11 @@ def test_masking_rules(spark, persons_rows):
     )
     got = [r[0] for r in rows.orderBy("id").select(R.is_masked()).collect()]
     assert got == [True, True, False, False, False, False, False]
+
+
+def test_birthdays_with_a_sign_are_malformed(spark):
+    from cohortlens.functions import persons as P
+
+    texts = ["1990-01-01", "-1990-01-01", "+1990-01-01", "1990-1-1", "1990-02-30", "1990-01-01 ", "1990-01-01\n", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "birthday string").select(P.bad_birthday("birthday")).collect()
+    assert [r[0] for r in rows] == [False, True, True, True, True, True, True, False]

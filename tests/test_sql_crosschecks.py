@@ -13,12 +13,17 @@ MODULES = [
     "cohortlens.plans.marts",
     "cohortlens.plans.quality",
     "cohortlens.plans.audits",
+    "cohortlens.plans.cohorts",
+    "cohortlens.plans.drift",
     "cohortlens.plans.fetch",
     "cohortlens.plans.history",
+    "cohortlens.plans.identity",
     "cohortlens.plans.ingest",
+    "cohortlens.plans.publish",
     "cohortlens.plans.reports",
     "cohortlens.plans.release",
     "cohortlens.plans.runs",
+    "cohortlens.plans.sharing",
     "cohortlens.streaming.persons",
     "cohortlens.streaming.pages",
 ]
@@ -51,4 +56,4 @@ def test_job_matches_sql(spark, tables, module, const):
 
 
 def test_every_sql_has_a_job():
-    assert len(pairs()) >= 55
+    assert len(pairs()) >= 61
