@@ -71,7 +71,7 @@ class WordIds:
                 self.known[word] = b"".join(map(self.runs.__getitem__, runs))
             else:
                 whole.append((word, text))
-        found = self.tokenizer.encode_batch_fast([text for _, text in whole], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([text for _, text in whole], add_special_tokens=False) if whole else []
         self.known.update((word, np.array(x.ids, "<u4").tobytes()) for (word, _), x in zip(whole, found))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -84,7 +84,7 @@ class WordIds:
             try:
                 encoded.append(b"".join(map(self.known.__getitem__, words)))
             except KeyError:
-                self.learn(list(set(words) - self.known.keys()))
+                self.learn([word for word in set(words) if word not in self.known])
                 encoded.append(b"".join(map(self.known.__getitem__, words)))
         return encoded
 
