@@ -175,15 +175,55 @@ def test_class_model_scores(spark):
         assert math.isclose(found[i].base_score, base) and found[i].score < 0
     assert found[0].score > found[0].base_score + 0.8  # the two sides alternate
     assert found[0].score == found[5].score
-    # Over all words that can follow, with one slot for unseen ones, probabilities add up to one.
-    every = frame(spark, [f"red {w}" for w in counts if w] + ["red never"])
-    after = {r.doc_id: r.score for r in class_lm.score(every, model).collect()}
-    start, end = class_lm.score(frame(spark, ["red"]), model).first().score, model.transitions[:, 0]
-    kinds = [model.vocabulary.classes[model.vocabulary.index.get(w.encode(), -1)] for w in counts if w] + [model.vocabulary.classes[-1]]
-    red = model.vocabulary.classes[model.vocabulary.index[b"red"]]
-    states = [k if k <= class_lm.CLASSES else red for k in kinds]
-    total = sum(10 ** (after[i] - (start - end[red]) - end[s]) for i, s in enumerate(states)) + 10 ** end[red]
-    assert math.isclose(total, 1, rel_tol=1e-6)
+
+
+def test_class_model_equals_a_plain_computation(spark, monkeypatch):
+    """Classes are taken from the model; counts, transitions and scores are computed anew."""
+    monkeypatch.setattr(class_lm, "COMMON_SHARE", 0.02)  # so that some words are uncommon
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(pick.choices(words, weights=[1 / (i + 1) for i in range(60)], k=40)) for _ in range(40)]
+    model = class_lm.train(frame(spark, texts), min_count=8)
+    counts = Counter(w for t in texts for w in (*t.split(), ""))
+    rare = len(model.transitions) - 1
+    common = {w.decode(): int(model.vocabulary.classes[i]) for w, i in model.vocabulary.index.items()}
+    kinds = common | {bytes(r.word).decode(): r["class"] for r in model.others.collect()}
+    assert kinds.keys() == counts.keys() and common[""] == 0
+    assert all((kinds[w] == rare) == (n < 8) for w, n in counts.items() if w)
+    assert {n >= 8 for w, n in counts.items() if w not in common} == {True, False}
+
+    steps, sizes = Counter(), Counter()
+    for text in texts:
+        before = 0
+        for word in (*text.split(), ""):
+            steps[before, kinds[word]] += 1
+            sizes[kinds[word]] += 1
+            before = common.get(word, rare)
+    used = {0, rare, *sizes}
+    seen_rarely = sum(n < 8 for n in counts.values())
+
+    def probability(before, word):
+        kind, n = kinds.get(word, rare), counts[word]
+        frequency = (sizes[kind] + 1) / (sum(sizes.values()) + len(used))
+        step = (steps[before, kind] + class_lm.PRIOR * frequency) / (sum(steps[before, k] for k in used) + class_lm.PRIOR)
+        share = n / sizes[kind] if kind != rare else (n - class_lm.DISCOUNT if n else class_lm.DISCOUNT * seen_rarely) / sizes[rare]
+        return step * share
+
+    for before in used:  # one slot stands for all unseen words
+        assert math.isclose(sum(probability(before, w) for w in [*counts, "never"]), 1)
+    tests = [*texts[:5], "", "never w1 W59 never", "w59 w58 w57"]
+    found = {r.doc_id: r.score for r in class_lm.score(frame(spark, tests), model).collect()}
+    for i, text in enumerate(tests):
+        score, before = 0.0, 0
+        for word in (*text.lower().split(), ""):
+            score += math.log10(probability(before, word))
+            before = common.get(word, rare)
+        assert math.isclose(found[i], score)
+
+
+def test_classes_grow_with_the_vocabulary(spark):
+    few, many = ([" ".join(f"w{i}" for i in range(n))] * 5 for n in (30, 3000))
+    assert len(class_lm.train(frame(spark, few)).transitions) < len(class_lm.train(frame(spark, many)).transitions)
 
 
 def test_model_of_no_text(spark):
