@@ -9,7 +9,7 @@ anchors, so a repeated string always shows up as two anchors with equal leading
    splitters, sorted, and compared with their neighbours. Where all that surrounds an
    anchor is equal too, the whole stretch is repeated.
 2. Where only part of the surroundings may be equal, every string of ``min_bytes`` bytes
-   around the anchor is sorted by its hash and compared with its neighbours.
+   around the anchor is sorted by its 128-bit hash and compared with its neighbours.
 
 Equal leading bytes never straddle partitions. Copies that a task finds itself are marked
 there, and one of them stands for all in the sort, so frequent passages stay spread out.
@@ -35,7 +35,7 @@ GRAM = 8
 SETTLE_ROWS = 400_000
 
 ANCHOR_COLUMNS = "lead long, key long, around long, id long, text_hash int, first int, last int, repeated boolean"
-STRING_COLUMNS = "key long, id long, text_hash int, first int, repeated boolean"
+STRING_COLUMNS = "key long, check long, id long, text_hash int, first int, repeated boolean"
 CUT_COLUMNS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 SPANS = "array<struct<first: int, last: int>>"
 CUT = pa.schema([("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
@@ -142,15 +142,17 @@ def _find_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             for text, doc, text_hash, spans in zip(*(block.column(c) for c in ("text", "id", "text_hash", "spans"))):
                 raw = memoryview(text.as_buffer())
                 starts = covered(spans, 1)
-                keys = np.array([xxhash.xxh3_64_intdigest(raw[i : i + min_bytes]) for i in starts.tolist()], np.uint64)
+                digests = b"".join([xxhash.xxh3_128_digest(raw[i : i + min_bytes]) for i in starts.tolist()])
+                keys = np.frombuffer(digests, np.int64).reshape(-1, 2)
                 yield {
-                    "key": keys.view(np.int64),
+                    "key": keys[:, 0],
+                    "check": keys[:, 1],
                     "id": np.full(len(keys), doc.as_py()),
                     "text_hash": np.full(len(keys), text_hash.as_py(), np.int32),
                     "first": starts.astype(np.int32),
                 }
 
-    return _settled(parts(), ("key",))
+    return _settled(parts(), ("key", "check"))
 
 
 def covered(spans: pa.ListScalar, length: int) -> np.ndarray:
@@ -231,7 +233,7 @@ def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str
     by_text = ["id", "text_hash"]
     open_texts = texts.join(suffixes.filter("partly").groupBy(by_text).agg(spans), by_text)
     strings = open_texts.mapInArrow(partial(_find_strings, min_bytes=min_bytes), STRING_COLUMNS)
-    copies = strings.withColumn("copies", F.count("*").over(Window.partitionBy("key"))).filter("repeated OR copies > 1")
+    copies = strings.withColumn("copies", F.count("*").over(Window.partitionBy("key", "check"))).filter("repeated OR copies > 1")
     removed = suffixes.filter("whole").select(*by_text, "first", "last").unionByName(copies.select(*by_text, "first", F.col("first").alias("last")))
     marked = texts.join(removed.groupBy(by_text).agg(spans), by_text, "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
     row_type = texts.schema["row"].dataType.simpleString()
