@@ -1,10 +1,10 @@
 """Fetching planned pages from the person service, on executors.
 
 The plan (one row per page request) is spread over at most ``max_connections``
-partitions; each task walks its pages with one HTTP client, retrying a failed
-attempt after 1 s and then 2 s. Every attempt becomes one output row shaped like
-the captured ``person_pages`` table, so the rest of the package reads a live fetch
-and a captured one alike.
+partitions; each task makes one request at a time and retries a failed attempt after
+1 s and then 2 s. Until then it requests other pages, so waiting holds up no connection.
+Every attempt becomes one output row shaped like the captured ``person_pages`` table, so
+the rest of the package reads a live fetch and a captured one alike.
 
 Fetching has side effects: write the result once (``fetch_to``) and derive page
 outcomes and records from that copy, never from the lazy plan, so retries of a
@@ -14,12 +14,14 @@ Spark task or a second action do not fetch again.
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+import itertools
 import logging
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,8 @@ MAX_CONNECTIONS = 10
 ATTEMPTS = 3
 # Waits before the second and the third attempt.
 BACKOFF_S = (1.0, 2.0)
+# Attempts without a response that a task passes on together.
+ROWS_WITHOUT_BODY = 1000
 
 # A transport takes (url, query parameters, timeout) and returns (status, body text);
 # it raises on client-side failures such as timeouts and resets.
@@ -77,6 +81,48 @@ def _usable(status: int, body: str) -> bool:
     return isinstance(doc, dict) and isinstance(doc.get("data"), list)
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def request_page(
+    transport: Transport,
+    url: str,
+    run_id: int,
+    batch_id: int,
+    gender: str,
+    quantity: int,
+    seed: int,
+    attempt: int,
+    timeout: float = REQUEST_TIMEOUT_S,
+    now: Callable[[], dt.datetime] = utc_now,
+) -> tuple[dict, bool]:
+    """One attempt for one page, and whether its response is usable."""
+    requested = now()
+    status, body, error, received = None, None, None, None
+    try:
+        status, body = transport(url, request_params(gender, quantity, seed), timeout)
+        received = now()
+    except Exception as e:  # any client-side failure is recorded and retried
+        error = f"{type(e).__name__}: {e}"
+    row = {
+        "run_id": run_id,
+        "batch_id": batch_id,
+        "attempt": attempt,
+        "requested_at": requested,
+        "received_at": received,
+        "http_status": status,
+        "body": body,
+        "error": error,
+    }
+    return row, error is None and _usable(status, body)
+
+
+def wait_before(attempt: int, backoff: tuple[float, ...] = BACKOFF_S) -> float:
+    """Seconds between the failure of the attempt before ``attempt`` and this one."""
+    return backoff[min(attempt - 2, len(backoff) - 1)]
+
+
 def fetch_page(
     transport: Transport,
     url: str,
@@ -89,45 +135,68 @@ def fetch_page(
     attempts: int = ATTEMPTS,
     backoff: tuple[float, ...] = BACKOFF_S,
     sleep: Callable[[float], None] = time.sleep,
-    now: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+    now: Callable[[], dt.datetime] = utc_now,
 ) -> list[dict]:
     """All attempts for one page, stopping at the first usable response."""
     rows = []
-    params = request_params(gender, quantity, seed)
     for attempt in range(1, attempts + 1):
         if attempt > 1:
-            sleep(backoff[min(attempt - 2, len(backoff) - 1)])
-        requested = now()
-        status, body, error, received = None, None, None, None
-        try:
-            status, body = transport(url, params, timeout)
-            received = now()
-        except Exception as e:  # any client-side failure is recorded and retried
-            error = f"{type(e).__name__}: {e}"
-        rows.append(
-            {
-                "run_id": run_id,
-                "batch_id": batch_id,
-                "attempt": attempt,
-                "requested_at": requested,
-                "received_at": received,
-                "http_status": status,
-                "body": body,
-                "error": error,
-            }
-        )
-        if error is None and _usable(status, body):
+            sleep(wait_before(attempt, backoff))
+        row, usable = request_page(transport, url, run_id, batch_id, gender, quantity, seed, attempt, timeout, now)
+        rows.append(row)
+        if usable:
             break
     return rows
 
 
+def fetch_in_turn(
+    pages: Iterable[tuple],
+    request: Callable[..., tuple[dict, bool]],
+    sleep: Callable[[float], None] = time.sleep,
+    clock: Callable[[], float] = time.monotonic,
+) -> Iterator[dict]:
+    """All attempts for ``pages``, one request at a time, each page until its first usable response.
+
+    ``request`` takes a page and the number of the attempt. While a page waits for its next
+    attempt, others are requested; only when all that are left wait does the task sleep.
+    """
+    pages, order = iter(pages), itertools.count()
+    waiting: list[tuple] = []  # (when due, order, attempt, page)
+    while True:
+        page, attempt = None, 1
+        if not waiting or waiting[0][0] > clock():
+            page = next(pages, None)
+        if page is None:
+            if not waiting:
+                return
+            due, _, attempt, page = heapq.heappop(waiting)
+            if (left := due - clock()) > 0:
+                sleep(left)
+        row, usable = request(page, attempt)
+        if not usable and attempt < ATTEMPTS:
+            heapq.heappush(waiting, (clock() + wait_before(attempt + 1), next(order), attempt + 1, page))
+        yield row
+
+
 def _fetch_partitions(transport: Transport, url: str, timeout: float, sleep) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    columns = [f.name for f in PAGE_ATTEMPT.fields if f.name != "page_id"]
+
+    def request(page: tuple, attempt: int) -> tuple[dict, bool]:
+        return request_page(transport, url, *page, attempt, timeout)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for plan in batches:
-            for r in plan.itertuples(index=False):
-                # Page by page, so that a task never holds more than one page's responses.
-                attempts = fetch_page(transport, url, int(r.run_id), int(r.batch_id), r.gender, int(r.quantity), int(r.seed), timeout, sleep=sleep)
-                yield pd.DataFrame(attempts, columns=[f.name for f in PAGE_ATTEMPT.fields if f.name != "page_id"])
+        pages = (
+            (int(r.run_id), int(r.batch_id), r.gender, int(r.quantity), int(r.seed)) for plan in batches for r in plan.itertuples(index=False)
+        )
+        rows = []
+        for row in fetch_in_turn(pages, request, sleep):
+            rows.append(row)
+            # A task never holds more than one body; attempts without one are small.
+            if row["body"] is not None or len(rows) == ROWS_WITHOUT_BODY:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     return run
 

@@ -215,3 +215,22 @@ def test_retries_and_pages_left_to_request(spark, scratch):
     assert sorted(tuple(r) for r in fetch.retry_stats(spark, scratch).collect()) == [(1, 2, 0, 1, 1, 0), (2, 2, 1, 0, 0, 1)]
     left = fetch.pages_to_refetch(spark, scratch).select("run_id", "batch_id", "gender", "quantity", "seed")
     assert sorted(tuple(r) for r in left.collect()) == [(1, 1, "male", 10, 1), (1, 2, "male", 10, 2)]
+
+
+def test_waiting_pages_let_others_be_requested():
+    clock, asked, slept = [0.0], [], []
+
+    def request(page, attempt):
+        clock[0] += 0.01
+        asked.append((page, attempt, clock[0]))
+        return {"page": page, "attempt": attempt}, page == 7 and attempt == 2
+
+    def sleep(seconds):
+        slept.append(seconds)
+        clock[0] += seconds
+
+    rows = list(H.fetch_in_turn(range(100), request, sleep, clock=lambda: clock[0]))
+    assert sorted((r["page"], r["attempt"]) for r in rows) == [(p, a) for p in range(100) for a in (1, 2, 3) if (p, a) != (7, 3)]
+    at = {(p, a): t for p, a, t in asked}
+    assert all(at[p, 2] - at[p, 1] >= 1 and (p == 7 or at[p, 3] - at[p, 2] >= 2) for p in range(100))
+    assert sum(slept) < 3 and clock[0] < 7  # one page after the other would wait 300 s
