@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import persons as P
 from cohortlens.functions.rules import is_masked, passes, ratio
-from cohortlens.operators.profile import PROFILE_FIELDS, field_profile
+from cohortlens.operators.profile import PROFILE_FIELDS, field_profile, wide_profile
 from cohortlens.plans.persons import stage_persons, stored_persons
 from cohortlens.sources.tables import read_table
 
@@ -127,7 +127,7 @@ def profile_stored_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_raw_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness and uniqueness of every raw field, nested ones included."""
-    return field_profile(read_table(spark, folder, "raw_persons"), RAW_FIELDS, validity=False)
+    return wide_profile(read_table(spark, folder, "raw_persons"), RAW_FIELDS)
 
 
 # ---------------------------------------------------------------------------

@@ -96,3 +96,25 @@ def test_offending_values_are_listed_with_counts(spark):
     df = spark.createDataFrame([("[18-20]",), ("[60+]",), ("[60+]",), (None,)], "age_group string")
     got = [tuple(r) for r in offending_values(df, "age_group", ["[18-20]"]).collect()]
     assert got == [("[60+]", 2)]
+
+
+def test_raw_fields_are_counted_one_by_one(spark, scratch, raw_rows):
+    import re
+
+    from cohortlens.plans.quality import RAW_FIELDS, profile_raw_fields
+    from person_rows import address
+
+    rows = [
+        {"id": 1, "email": "a@x.com", "gender": None, "address": address(street="A")},
+        {"id": 1, "email": "A@x.com", "gender": None, "address": address(street="A")},
+        {"id": 2, "email": None, "gender": None, "address": None},
+        {"id": 3, "email": "a@x.com", "gender": None, "address": address(street="B")},
+    ]
+    raw_rows(rows).write.parquet(f"{scratch}/raw_persons.parquet")
+    profile = profile_raw_fields(spark, scratch)
+    found = {r["field"]: (r["completeness"], r["uniqueness"]) for r in profile.collect()}
+    assert list(found) == RAW_FIELDS
+    assert (found["id"], found["email"], found["gender"]) == ((1.0, 0.75), (0.75, 2 / 3), (0.0, 0.0))
+    assert found["address"] == found["address.street"] == (0.75, 2 / 3)
+    # No row is repeated for every field.
+    assert not re.search(r"\bExpand\b", profile._jdf.queryExecution().toString())
