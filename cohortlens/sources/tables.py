@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,28 +186,35 @@ def text_order(c: str) -> Column:
     return F.conv(digits, 16, 10).cast("long")
 
 
-def share_number(value: Column, limits: list[int]) -> Column:
-    """How many of the limits ``value`` reaches; 0 for NULL."""
-    reached = F.filter(F.lit(limits).cast("array<long>"), lambda limit: limit <= value)
-    return F.when(value.isNull(), F.lit(0)).otherwise(F.size(reached)).cast("long")
+def by_limits_reached(value: Column, limits: list[int], results: list[int]) -> Column:
+    """``results[n]``, where n is how many of the sorted ``limits`` the value reaches; 0 for NULL.
+
+    Halves the limits at each step, so that a row costs a few comparisons.
+    """
+    if not limits:
+        return F.lit(results[0]).cast("long")
+    # Equal limits are reached together.
+    middle = limits[len(limits) // 2]
+    low, high = bisect_left(limits, middle), bisect_right(limits, middle)
+    reached = by_limits_reached(value, limits[high:], results[high:])
+    return F.when(value >= middle, reached).otherwise(by_limits_reached(value, limits[:low], results[: low + 1]))
 
 
-def zorder_key(rows: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Column:
+def zorder_key(rows: DataFrame, orders: list[str], bits: int = ZORDER_BITS) -> Column:
     """Interleave the bits of each column's share number into one long (a Z-order key).
 
-    Shares follow the order of the values: their limits are quantiles over all rows, so a
-    frequent value takes up as many share numbers as its rows deserve. Rows close on the
-    key are then close in every column, and the smallest and largest value that Parquet
-    keeps per file and row group rule out most of them. NULL counts as the lowest value.
+    ``orders`` are number columns (of ``text_order``). Shares follow the order of the values:
+    their limits are quantiles over all rows, so a frequent value takes up as many share
+    numbers as its rows deserve. Rows close on the key are then close in every column, and the
+    smallest and largest value that Parquet keeps per file and row group rule out most of
+    them. NULL counts as the lowest value.
     """
     cuts = [i / 2**bits for i in range(1, 2**bits)]
-    limits = rows.agg(*[F.percentile_approx(text_order(c), cuts).alias(c) for c in columns]).first()
+    limits = rows.agg(*[F.percentile_approx(c, cuts).alias(c) for c in orders]).first()
     key = F.lit(0).cast("long")
-    for j, c in enumerate(columns):
-        share = share_number(text_order(c), limits[c] or [])
-        for bit in range(bits):
-            one = F.shiftright(share, bit).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(one, bit * len(columns) + j))
+    for j, c in enumerate(orders):
+        spread = [sum((share >> bit & 1) << (bit * len(orders) + j) for bit in range(bits)) for share in range(2**bits)]
+        key = key.bitwiseOR(by_limits_reached(F.col(c), limits[c] or [], spread))
     return key
 
 
@@ -224,8 +232,9 @@ def write_clustered(
     """
     rows = conform(df, PERSONS)
     if layout == "zorder":
-        rows = materialize(rows)  # read for the quantiles, the range limits and the write
-        rows = rows.withColumn("_z", zorder_key(rows, columns))
+        orders = {f"_order_{i}": text_order(c) for i, c in enumerate(columns)}
+        rows = materialize(rows.withColumns(orders))  # read for the quantiles, the range limits and the write
+        rows = rows.withColumn("_z", zorder_key(rows, list(orders))).drop(*orders)
         ordered = rows.repartitionByRange(F.col("_z"), F.col(key)).sortWithinPartitions("_z", key).drop("_z")
     elif layout == "sorted":
         cols = [*columns, key]
