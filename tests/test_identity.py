@@ -73,3 +73,13 @@ def test_misspelled_people_are_one(raw_rows):
 
 def test_no_records(raw_rows):
     assert unify(raw_rows([]), dt.date(2027, 1, 1)).count() == 0
+
+
+def test_keys_move_between_tasks_once(spark):
+    from cohortlens.operators.linkage import meetings
+
+    rows = [(3, (1, 1), None), (5, (1, 1), None), (1, (2, 2), "Ann"), (2, (2, 2), "Anne"), (4, (2, 2), "Anne"), (6, (3, 3), "Bo"), (7, (4, 4), None)]
+    met = meetings(spark.createDataFrame(rows, "node long, block struct<a: long, b: long>, text string"))
+    assert sorted(map(tuple, met.select("node", "hub", "block.a", "text").collect())) == [(1, 1, 2, "Ann"), (2, 2, 2, "Anne"), (4, 2, None, None), (5, 3, None, None)]
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[-1].count("Exchange") == 1 and "Join" not in plan
