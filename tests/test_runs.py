@@ -2,12 +2,13 @@
 
 import functools
 import os
+import time
 
 import pytest
 
 from cohortlens.plans.ingest import NothingFetched
 from cohortlens.plans.release import release
-from cohortlens.plans.runs import fetch_and_report, refetch_and_merge
+from cohortlens.plans.runs import fetch_and_report, refetch_and_merge, run_live
 from cohortlens.schemas import FETCH_RUN, PERSONS
 from cohortlens.sources.http import fetch_pages
 from test_pages_http import T0, attempts_df
@@ -83,3 +84,16 @@ def test_release_holds_values_back_in_steps(persons_rows):
     want = [("France", "[30-39]", "10***", "a.com")] * 3 + [("*", "*", "*", p) for p in ("b.com", "b.com", "c.com", "c.com", "d.com")]
     assert got == sorted(want, key=repr)
     assert release(persons_rows(people[3:5]), k=3).count() == 0
+
+
+def unreachable_service(url, params, timeout):
+    raise ConnectionError("no route to the service")
+
+
+def test_a_live_run_without_a_service_ends_soon(spark, tables):
+    """All 100 pages fail three times, with 3 s of waiting each."""
+    folder = tables(fetch_runs=spark.createDataFrame([(1, T0, "male", 10, 1000)], FETCH_RUN))
+    start = time.monotonic()
+    found = numbers(run_live(spark, folder, transport=f"{__name__}:unreachable_service"))
+    assert {metric: value for (metric, _), value in found.items()} == {"requests": 300, "pages_fetched": 0, "pages_failed": 100, "records_landed": 0}
+    assert time.monotonic() - start < 20
