@@ -69,12 +69,13 @@ def fetch_and_report(
     """
     plan = B.plan_pages(read_table(spark, folder, "fetch_runs"))
     attempts = materialize(fetch(plan) if fetch else captured_answers(plan, read_table(spark, folder, "person_pages")), "attempts")
-    return load_and_report(spark, folder, attempts, workspace or new_location(spark, "fetch-run"), as_of)
+    summary = materialize(S.page_summary(attempts))
+    return load_and_report(spark, folder, attempts, summary, workspace or new_location(spark, "fetch-run"), as_of)
 
 
-def page_numbers(attempts: DataFrame, **more: int) -> DataFrame:
+def page_numbers(summary: DataFrame, **more: int) -> DataFrame:
     """Requests made, pages fetched and failed, and the numbers in ``more``, one row each."""
-    pages = S.page_summary(attempts).agg(
+    pages = summary.agg(
         F.count_if("ok").alias("pages_fetched"), F.count_if(~F.col("ok")).alias("pages_failed"), F.coalesce(F.sum("attempts"), F.lit(0)).alias("requests")
     )
     counts = pages.select("requests", "pages_fetched", "pages_failed", *[F.lit(n).alias(name) for name, n in more.items()])
@@ -82,12 +83,17 @@ def page_numbers(attempts: DataFrame, **more: int) -> DataFrame:
     return counts.select(F.inline(rows)).select("metric", F.lit(None).cast("string").alias("subject"), "value")
 
 
-def load_and_report(spark: SparkSession, folder: str, attempts: DataFrame, ws: str, as_of: dt.date | str | None) -> DataFrame:
-    """Land and load the fetched ``attempts`` in ``ws``, check the new table and report on it."""
+def load_and_report(
+    spark: SparkSession, folder: str, attempts: DataFrame, summary: DataFrame, ws: str, as_of: dt.date | str | None
+) -> DataFrame:
+    """Land and load the fetched ``attempts`` in ``ws``, check the new table and report on it.
+
+    ``summary`` is their written page summary, so that bodies are not parsed again to count pages.
+    """
     runs = read_table(spark, folder, "fetch_runs")
-    result = ingest(spark, runs, attempts, f"{ws}/landing", f"{ws}/persons", f"{ws}/rejected", as_of)
+    result = ingest(spark, runs, attempts, f"{ws}/landing", f"{ws}/persons", f"{ws}/rejected", as_of, summary)
     checks = model(spark, result.persons)
-    numbers = page_numbers(attempts, records_landed=result.fetched, persons_stored=result.loaded)
+    numbers = page_numbers(summary, records_landed=result.fetched, persons_stored=result.loaded)
     failures = checks.select(
         F.lit("check_failures").alias("metric"), F.col("check_name").alias("subject"), F.col("failures").cast("double").alias("value")
     )
@@ -121,10 +127,11 @@ def run_live(
     plan = B.plan_pages(read_table(spark, folder, "fetch_runs"))
     # Written once, so that no later step requests a page again.
     attempts = materialize(fetch_pages(plan, transport=send, url=url or None), "attempts")
+    summary = materialize(S.page_summary(attempts))
     try:
-        report = load_and_report(spark, folder, attempts, ws, as_of)
+        report = load_and_report(spark, folder, attempts, summary, ws, as_of)
     except NothingFetched:
-        return page_numbers(attempts, records_landed=0)
+        return page_numbers(summary, records_landed=0)
     publish(spark, f"{ws}/persons")
     return report
 

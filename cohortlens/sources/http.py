@@ -3,6 +3,8 @@
 The plan (one row per page request) is spread over at most ``max_connections``
 partitions; each task makes one request at a time and retries a failed attempt after
 1 s and then 2 s. Until then it requests other pages, so waiting holds up no connection.
+As long as a task has never found the service's host, a failed lookup counts for all
+requests of the next second.
 Every attempt becomes one output row shaped like the captured ``person_pages`` table, so
 the rest of the package reads a live fetch and a captured one alike.
 
@@ -17,6 +19,7 @@ import datetime as dt
 import heapq
 import itertools
 import logging
+import socket
 import time
 import urllib.error
 import urllib.parse
@@ -61,6 +64,34 @@ def urllib_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
         return e.code, body
 
 
+def share_failed_lookups(transport: Transport, clock: Callable[[], float] = time.monotonic) -> Transport:
+    """``transport``, but while the host has never been found, requests soon after a failed lookup
+    fail for the same reason, until the first retry is due.
+
+    Where no name server answers, a lookup takes many seconds, which the request's timeout does not
+    cut short. Each further attempt for a page still comes with a new lookup. Once the host was
+    found, a failed lookup concerns its own request only, so that rare failures cost few attempts.
+    """
+    found, failed_at, reason = False, 0.0, None
+
+    def send(url: str, params: dict, timeout: float) -> tuple[int, str]:
+        nonlocal found, failed_at, reason
+        if not found and reason and clock() - failed_at < BACKOFF_S[0]:
+            raise urllib.error.URLError(reason)
+        try:
+            answer = transport(url, params, timeout)
+        except Exception as e:
+            if isinstance(e, urllib.error.URLError) and isinstance(e.reason, socket.gaierror):
+                failed_at, reason = clock(), e.reason
+            else:
+                found = True
+            raise
+        found = True
+        return answer
+
+    return send
+
+
 def request_params(gender: str, quantity: int, seed: int) -> dict:
     """The service's query parameters for one page."""
     return {"gender": gender, "_quantity": int(quantity), "_seed": int(seed)}
@@ -181,10 +212,12 @@ def fetch_in_turn(
 def _fetch_partitions(transport: Transport, url: str, timeout: float, sleep) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     columns = [f.name for f in PAGE_ATTEMPT.fields if f.name != "page_id"]
 
-    def request(page: tuple, attempt: int) -> tuple[dict, bool]:
-        return request_page(transport, url, *page, attempt, timeout)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = share_failed_lookups(transport)
+
+        def request(page: tuple, attempt: int) -> tuple[dict, bool]:
+            return request_page(send, url, *page, attempt, timeout)
+
         pages = (
             (int(r.run_id), int(r.batch_id), r.gender, int(r.quantity), int(r.seed)) for plan in batches for r in plan.itertuples(index=False)
         )

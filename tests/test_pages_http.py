@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import socket
+import urllib.error
 
 import pytest
 
@@ -234,3 +236,29 @@ def test_waiting_pages_let_others_be_requested():
     at = {(p, a): t for p, a, t in asked}
     assert all(at[p, 2] - at[p, 1] >= 1 and (p == 7 or at[p, 3] - at[p, 2] >= 2) for p in range(100))
     assert sum(slept) < 3 and clock[0] < 7  # one page after the other would wait 300 s
+
+
+def test_each_attempt_for_a_page_comes_with_a_new_lookup():
+    clock, lookups = [0.0], []
+
+    def lost(url, params, timeout):  # made up for the test: the host is found at the second lookup, but not at the fifth
+        clock[0] += 10
+        lookups.append(params["_seed"])
+        if len(lookups) in (1, 5):
+            raise urllib.error.URLError(socket.gaierror(-3, f"lookup {len(lookups)}"))
+        return 200, page_body(params["_seed"], 1)
+
+    def request(page, attempt):
+        clock[0] += 0.001
+        return H.request_page(send, "http://service.test", 1, page, "male", 1, page, attempt)
+
+    def sleep(seconds):
+        clock[0] += seconds
+
+    send = H.share_failed_lookups(lost, clock=lambda: clock[0])
+    rows = list(H.fetch_in_turn(range(20), request, sleep, clock=lambda: clock[0]))
+    first, second, third = ([r for r in rows if r["attempt"] == a] for a in (1, 2, 3))
+    assert len(first) == 20 and all("lookup 1" in r["error"] for r in first)
+    assert len(second) == 20 and ["lookup 5" in r["error"] for r in second if r["error"]] == [True]
+    assert [r["http_status"] for r in third] == [200]
+    assert len(lookups) == 1 + 20 + 1

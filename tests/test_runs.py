@@ -2,7 +2,9 @@
 
 import functools
 import os
+import socket
 import time
+import urllib.error
 
 import pytest
 
@@ -97,3 +99,18 @@ def test_a_live_run_without_a_service_ends_soon(spark, tables):
     found = numbers(run_live(spark, folder, transport=f"{__name__}:unreachable_service"))
     assert {metric: value for (metric, _), value in found.items()} == {"requests": 300, "pages_fetched": 0, "pages_failed": 100, "records_landed": 0}
     assert time.monotonic() - start < 20
+
+
+def silent_name_server(url, params, timeout):
+    """Made up for the test: looking up the host takes a while and fails."""
+    time.sleep(0.5)
+    raise urllib.error.URLError(socket.gaierror(-3, "Temporary failure in name resolution"))
+
+
+def test_a_live_run_does_not_look_up_a_lost_host_for_every_page(spark, tables):
+    """All 1000 pages fail three times; a lookup for each request would take 150 s over ten connections."""
+    folder = tables(fetch_runs=spark.createDataFrame([(1, T0, "male", 10, 10_000)], FETCH_RUN))
+    start = time.monotonic()
+    found = numbers(run_live(spark, folder, transport=f"{__name__}:silent_name_server"))
+    assert {metric: value for (metric, _), value in found.items()} == {"requests": 3000, "pages_fetched": 0, "pages_failed": 1000, "records_landed": 0}
+    assert time.monotonic() - start < 60
